@@ -24,7 +24,7 @@ def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -61,6 +61,13 @@ def rows(df: pd.DataFrame) -> list[tuple]:
     return out
 
 
+def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
+    """Column names and normalized rows of a DuckDB query."""
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, [tuple(_norm(v) for v in r) for r in cur.fetchall()]
+
+
 def spark_rows(sdf) -> list[tuple]:
     return [tuple(_norm(v) for v in r) for r in sdf.collect()]
 

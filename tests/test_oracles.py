@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import ratings
-from tests.compare import assert_same_bag, duck_over, rows, spark_rows
+from quarry.plans import books, expenses, hashtags, people, purchases, ratings, weather, weblog
+from tests.compare import assert_same_bag, duck_over, duck_rows, spark_rows
 from tests.conftest import data_dir
 
 CASES = [
@@ -16,6 +16,37 @@ CASES = [
     (ratings.user_history, ratings.USER_HISTORY_SQL),
     (ratings.ratings_kfold, ratings.RATINGS_KFOLD_SQL),
     (ratings.ratings_user_holdout, ratings.RATINGS_USER_HOLDOUT_SQL),
+    (people.friends_by_age, people.FRIENDS_BY_AGE_SQL),
+    (people.teenagers, people.TEENAGERS_SQL),
+    (people.member_names, people.MEMBER_NAMES_SQL),
+    (people.members_under_21, people.MEMBERS_UNDER_21_SQL),
+    (people.members_count_by_age, people.MEMBERS_COUNT_BY_AGE_SQL),
+    (people.members_age_plus_ten, people.MEMBERS_AGE_PLUS_TEN_SQL),
+    (people.city_members, people.CITY_MEMBERS_SQL),
+    (people.city_members_by_sex, people.CITY_MEMBERS_BY_SEX_SQL),
+    (people.members_count_by_city, people.MEMBERS_COUNT_BY_CITY_SQL),
+    (people.members_count_by_city_sex, people.MEMBERS_COUNT_BY_CITY_SEX_SQL),
+    (purchases.customer_spend, purchases.CUSTOMER_SPEND_SQL),
+    (purchases.customer_spend_ranked, purchases.CUSTOMER_SPEND_RANKED_SQL),
+    (purchases.products_by_city, purchases.PRODUCTS_BY_CITY_SQL),
+    (purchases.distinct_products_by_city, purchases.DISTINCT_PRODUCTS_BY_CITY_SQL),
+    (weather.station_min_temperature, weather.STATION_MIN_TEMPERATURE_SQL),
+    (weather.station_max_temperature, weather.STATION_MAX_TEMPERATURE_SQL),
+    (weather.weather_kind_labels, weather.WEATHER_KIND_LABELS_SQL),
+    (weblog.requests_by_client, weblog.REQUESTS_BY_CLIENT_SQL),
+    (weblog.bytes_by_client, weblog.BYTES_BY_CLIENT_SQL),
+    (books.word_count_raw, books.WORD_COUNT_RAW_SQL),
+    (books.word_count_normalized, books.WORD_COUNT_NORMALIZED_SQL),
+    (books.word_count_ranked, books.WORD_COUNT_RANKED_SQL),
+    (books.word_count_unicode, books.WORD_COUNT_UNICODE_SQL),
+    (hashtags.top_hashtags, hashtags.TOP_HASHTAGS_SQL),
+    (hashtags.top_hashtags_min2, hashtags.TOP_HASHTAGS_MIN2_SQL),
+    (expenses.expense_amounts_parsed, expenses.EXPENSE_AMOUNTS_PARSED_SQL),
+    (expenses.expenses_by_agency, expenses.EXPENSES_BY_AGENCY_SQL),
+    (expenses.expenses_by_file, expenses.EXPENSES_BY_FILE_SQL),
+    (expenses.expense_reports, expenses.EXPENSE_REPORTS_SQL),
+    (expenses.expense_agency_count, expenses.EXPENSE_AGENCY_COUNT_SQL),
+    (expenses.expense_agency_pairs, expenses.EXPENSE_AGENCY_PAIRS_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
@@ -32,6 +63,6 @@ def _duck(folder):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, folder, job, sql):
     got = job(spark, data_dir(folder))
-    expected = _duck(folder).execute(sql).df()
-    assert list(got.columns) == list(expected.columns)
-    assert_same_bag(spark_rows(got), rows(expected))
+    names, expected = duck_rows(_duck(folder), sql)
+    assert list(got.columns) == names
+    assert_same_bag(spark_rows(got), expected)
