@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import books, expenses, hashtags, people, purchases, ratings, weather, weblog
+from quarry.plans import books, expenses, hashtags, heroes, people, purchases, ratings, weather, weblog
 from tests.compare import assert_same_bag, duck_over, duck_rows, spark_rows
 from tests.conftest import data_dir
 
@@ -47,6 +47,17 @@ CASES = [
     (expenses.expense_reports, expenses.EXPENSE_REPORTS_SQL),
     (expenses.expense_agency_count, expenses.EXPENSE_AGENCY_COUNT_SQL),
     (expenses.expense_agency_pairs, expenses.EXPENSE_AGENCY_PAIRS_SQL),
+    (heroes.hero_connection_counts, heroes.HERO_CONNECTION_COUNTS_SQL),
+    (heroes.most_connected_hero, heroes.MOST_CONNECTED_HERO_SQL),
+    (heroes.hero_edges, heroes.HERO_EDGES_SQL),
+    (heroes.hero_vertices, heroes.HERO_VERTICES_SQL),
+    (heroes.hero_degrees, heroes.HERO_DEGREES_SQL),
+    (heroes.hero_top_degrees_named, heroes.HERO_TOP_DEGREES_NAMED_SQL),
+    (heroes.hero_hop_distances, heroes.HERO_HOP_DISTANCES_SQL),
+    (heroes.hero_named_distances, heroes.HERO_NAMED_DISTANCES_SQL),
+    (heroes.hero_target_distance, heroes.HERO_TARGET_DISTANCE_SQL),
+    (heroes.degrees_of_separation, heroes.DEGREES_OF_SEPARATION_SQL),
+    (heroes.neighbor_list_profile, heroes.NEIGHBOR_LIST_PROFILE_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
