@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import books, expenses, hashtags, heroes, people, purchases, ratings, weather, weblog
+from quarry.plans import books, expenses, hashtags, heroes, models, people, purchases, ratings, similarity, weather, weblog
 from tests.compare import assert_same_bag, duck_over, duck_rows, spark_rows
 from tests.conftest import data_dir
 
@@ -58,6 +58,17 @@ CASES = [
     (heroes.hero_target_distance, heroes.HERO_TARGET_DISTANCE_SQL),
     (heroes.degrees_of_separation, heroes.DEGREES_OF_SEPARATION_SQL),
     (heroes.neighbor_list_profile, heroes.NEIGHBOR_LIST_PROFILE_SQL),
+    (similarity.co_rated_pairs, similarity.CO_RATED_PAIRS_SQL),
+    (similarity.item_similarities, similarity.ITEM_SIMILARITIES_SQL),
+    (similarity.similar_items, similarity.SIMILAR_ITEMS_SQL),
+    (similarity.similar_titles, similarity.SIMILAR_TITLES_SQL),
+    (similarity.similar_titles_large, similarity.SIMILAR_TITLES_LARGE_SQL),
+    (similarity.export_pair_scores, similarity.EXPORT_PAIR_SCORES_SQL),
+    (models.points_split, models.POINTS_SPLIT_SQL),
+    (models.ridge_weights, models.RIDGE_WEIGHTS_SQL),
+    (models.ridge_predictions, models.RIDGE_PREDICTIONS_SQL),
+    (models.elastic_net_model, models.ELASTIC_NET_MODEL_SQL),
+    (models.elastic_net_predictions, models.ELASTIC_NET_PREDICTIONS_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
