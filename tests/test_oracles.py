@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import books, expenses, hashtags, heroes, models, people, purchases, ratings, similarity, weather, weblog
+from quarry.plans import books, expenses, hashtags, heroes, models, people, purchases, ratings, similarity, streams, weather, weblog
 from tests.compare import assert_same_bag, duck_over, duck_rows, spark_rows
 from tests.conftest import data_dir
 
@@ -69,6 +69,14 @@ CASES = [
     (models.ridge_predictions, models.RIDGE_PREDICTIONS_SQL),
     (models.elastic_net_model, models.ELASTIC_NET_MODEL_SQL),
     (models.elastic_net_predictions, models.ELASTIC_NET_PREDICTIONS_SQL),
+    (streams.stream_hashtags, streams.STREAM_HASHTAGS_SQL),
+]
+
+# Window outputs hold about 300 rows per tag occurrence; they are compared on
+# the smallest folder to keep the row-by-row comparison quick.
+WINDOW_CASES = [
+    (streams.stream_hashtag_window_counts, streams.STREAM_HASHTAG_WINDOW_COUNTS_SQL),
+    (streams.trending_hashtags, streams.TRENDING_HASHTAGS_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
@@ -88,3 +96,11 @@ def test_job_matches_reference_sql(spark, folder, job, sql):
     names, expected = duck_rows(_duck(folder), sql)
     assert list(got.columns) == names
     assert_same_bag(spark_rows(got), expected)
+
+
+@pytest.mark.parametrize("job,sql", WINDOW_CASES, ids=[c[0].__name__ for c in WINDOW_CASES])
+def test_window_job_matches_reference_sql(spark, job, sql):
+    got = job(spark, data_dir("sf0.001"))
+    names, expected = duck_rows(_duck("sf0.001"), sql)
+    assert list(got.columns) == names
+    assert_same_bag(spark_rows(got), expected)
