@@ -29,13 +29,16 @@ def normalized_word_counts(lines: DataFrame, col: str = "line", unicode: bool =
     return _count_tokens(lines, word_tokens(F.col(col), unicode=unicode))
 
 
-def vocabulary_estimate(lines: DataFrame, col: str = "line", rsd: float = 0.005) -> DataFrame:
-    """(n_distinct): HyperLogLog++ estimate of distinct normalized tokens.
+def vocabulary_estimate(lines: DataFrame, col: str = "line", lg_config_k: int = 16) -> DataFrame:
+    """(n_distinct): HyperLogLog sketch estimate of distinct normalized tokens.
 
-    1 relative standard deviation is 0.5%, so the estimate stays within 2%.
+    With 2**16 buckets the relative standard error is about 0.4%, so the
+    estimate stays within 2%. Partial sketches merge across tasks; the sketch
+    is exact while the vocabulary is small.
     """
     words = lines.select(F.explode(word_tokens(F.col(col))).alias("word"))
-    return words.agg(F.approx_count_distinct("word", rsd).cast("bigint").alias("n_distinct"))
+    sketch = F.hll_sketch_agg("word", lg_config_k)
+    return words.agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("n_distinct"))
 
 
 # ---- jobs over a data folder ------------------------------------------------

@@ -66,16 +66,16 @@ def history(ratings: DataFrame, titles: DataFrame, user_id: int = 1) -> DataFram
     )
 
 
-def distinct_raters_estimate(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """(item_id, n_users): HyperLogLog++ estimate of distinct users per item.
+def distinct_raters_estimate(ratings: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """(item_id, n_users): HyperLogLog sketch estimate of distinct users per item.
 
-    A relative standard deviation of 1% keeps estimates well inside 5%; small
-    counts fall in the sketch's linear-counting range and come out exact.
-    The sketch has a fixed size per group, so a heavily rated item costs no more
-    than a rarely rated one.
+    With 2**14 buckets the relative standard error is about 0.8%, well inside
+    5%. A sketch starts as an exact list of hashes and only grows into buckets
+    as the item gains raters, so rarely rated items stay small and exact, and a
+    heavily rated item never holds more than the fixed bucket array.
     """
     return ratings.groupBy("item_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("n_users")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).cast("bigint").alias("n_users")
     )
 
 

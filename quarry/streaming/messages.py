@@ -60,7 +60,8 @@ def sliding_counts(tags: DataFrame, length_seconds: int = 300, slide_seconds: in
     Windows are ``[start, start + length)`` with starts on multiples of the
     slide. Each occurrence is copied once per window that holds it, by
     exploding the range of its window starts (one generator instead of one
-    projection per window), then counted with map-side combining.
+    projection per window); the copies are made after the occurrences are
+    spread over all shuffle partitions, then counted.
 
     The watermark is declared on the window start with a delay of
     ``lateness + length``: a window then closes exactly when the latest event
@@ -71,6 +72,12 @@ def sliding_counts(tags: DataFrame, length_seconds: int = 300, slide_seconds: in
         raise ValueError("window length must be a multiple of the slide")
     per_window = length_seconds // slide_seconds
     pane = F.floor(F.unix_micros("ts") / F.lit(slide_seconds * 1_000_000)).cast("bigint")
+    # Spread occurrences over all tasks before the expansion multiplies them;
+    # hashing tag and time also splits a tag that dominates the stream. The
+    # count is explicit so that adaptive execution does not merge this small
+    # shuffle back into one task.
+    parts = int(tags.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tags = tags.repartition(parts, "tag", "ts")
     starts = tags.select(
         "tag", F.explode(F.sequence(pane - (per_window - 1), pane)).alias("_pane")
     ).select(F.timestamp_seconds(F.col("_pane") * slide_seconds).alias("window_start"), "tag")
@@ -96,9 +103,11 @@ def rank_windows(counts: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
-    # State lives on local disk of each executor and spills, instead of the heap.
+    # State lives in RocksDB on each executor's local disk instead of the JVM
+    # heap, and each batch checkpoints a changelog rather than a full snapshot.
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", "").endswith("RocksDBStateStoreProvider"):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
 def _start(writer, trigger: str | None) -> StreamingQuery:
