@@ -83,6 +83,12 @@ def city_members(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) -
     return in_city(read_table(spark, data_dir, "members"), city)
 
 
+def city_member_rows(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) -> DataFrame:
+    """Every column of the members of one city."""
+    members = read_table(spark, data_dir, "members")
+    return in_city(members, city, cols=members.columns)
+
+
 def city_members_by_sex(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY, sex: str = "F") -> DataFrame:
     """Members of one city and one sex."""
     return in_city(read_table(spark, data_dir, "members"), city, sex)
@@ -110,6 +116,7 @@ MEMBERS_UNDER_21_SQL = "SELECT * FROM members WHERE age < 21"
 MEMBERS_COUNT_BY_AGE_SQL = "SELECT age, count(*) AS n FROM members GROUP BY age"
 MEMBERS_AGE_PLUS_TEN_SQL = "SELECT member_id, name, CAST(age + 10 AS INTEGER) AS age_plus_ten FROM members"
 CITY_MEMBERS_SQL = "SELECT member_id, sex FROM members WHERE city = 'Niterói Alto'"
+CITY_MEMBER_ROWS_SQL = "SELECT * FROM members WHERE city = 'Niterói Alto'"
 CITY_MEMBERS_BY_SEX_SQL = "SELECT member_id, sex FROM members WHERE city = 'Niterói Alto' AND sex = 'F'"
 MEMBERS_COUNT_BY_CITY_SQL = "SELECT city, count(*) AS n FROM members GROUP BY city"
 MEMBERS_COUNT_BY_CITY_SEX_SQL = "SELECT city, sex, count(*) AS n FROM members GROUP BY city, sex"

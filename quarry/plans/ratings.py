@@ -129,6 +129,11 @@ def user_history(spark: SparkSession, data_dir: str, user_id: int = 1) -> DataFr
     return history(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "titles"), user_id)
 
 
+def ratings_user_holdout_second(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings with the hold-out flag for each user's rows 11 to 20 (the second split)."""
+    return user_holdout(read_table(spark, data_dir, "ratings"), 11, 20, 0)
+
+
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct raters per item."""
     return distinct_raters_estimate(read_table(spark, data_dir, "ratings"))
@@ -187,9 +192,14 @@ WITH p AS (
 SELECT user_id, item_id, rating, rated_at, CAST(floor((pos - 1) * 5 / total) + 1 AS INTEGER) AS fold FROM p
 """
 
-RATINGS_USER_HOLDOUT_SQL = """
+def _holdout_sql(start: int, stop: int) -> str:
+    return f"""
 SELECT user_id, item_id, rating, rated_at,
        row_number() OVER (PARTITION BY user_id ORDER BY rated_at, item_id, rating NULLS FIRST)
-         BETWEEN 1 AND 10 AS is_test
+         BETWEEN {start} AND {stop} AS is_test
 FROM ratings
 """
+
+
+RATINGS_USER_HOLDOUT_SQL = _holdout_sql(1, 10)
+RATINGS_USER_HOLDOUT_SECOND_SQL = _holdout_sql(11, 20)

@@ -16,6 +16,8 @@ CASES = [
     (ratings.user_history, ratings.USER_HISTORY_SQL),
     (ratings.ratings_kfold, ratings.RATINGS_KFOLD_SQL),
     (ratings.ratings_user_holdout, ratings.RATINGS_USER_HOLDOUT_SQL),
+    (ratings.ratings_user_holdout_second, ratings.RATINGS_USER_HOLDOUT_SECOND_SQL),
+    (people.city_member_rows, people.CITY_MEMBER_ROWS_SQL),
     (people.friends_by_age, people.FRIENDS_BY_AGE_SQL),
     (people.teenagers, people.TEENAGERS_SQL),
     (people.member_names, people.MEMBER_NAMES_SQL),
