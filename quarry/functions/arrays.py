@@ -28,3 +28,8 @@ def array_sum(arr: Column) -> Column:
 def reversed_strings(arr: Column) -> Column:
     """Each string element reversed."""
     return F.transform(arr, lambda s: F.reverse(s))
+
+
+def other_of_pair(a: Column, b: Column, item: Column) -> Column:
+    """The member of the pair (a, b) that is not ``item``."""
+    return F.when(a == item, b).otherwise(a)

@@ -58,32 +58,32 @@ def shortest_hops(vertices: DataFrame, edges: DataFrame, source: int, max_depth:
     """(id, distance): least hops from ``source`` along edge direction, for every
     vertex reached within ``max_depth``; the source has distance 0.
 
-    With ``stop_at`` the search ends after the level that reaches that vertex.
+    The search state is one table of visited vertices and their distance,
+    hash-partitioned by id and checkpointed after each level; each level costs
+    one checkpoint and one small aggregate that tells whether anything new was
+    reached (and whether ``stop_at`` was). With ``stop_at`` the search ends
+    after the level that reaches that vertex.
     """
     graph = search_edges(edges)
     parts = int(vertices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frontier = reliable_checkpoint(
-        vertices.where(F.col("id") == F.lit(source)).select("id").distinct().withColumn("distance", F.lit(0))
-    )
-    visited = frontier
-    if frontier.isEmpty():
-        return visited
+    seed = vertices.where(F.col("id") == F.lit(source)).select("id").distinct()
+    state = reliable_checkpoint(seed.withColumn("distance", F.lit(0)).repartition(parts, "id"))
     for depth in range(1, max_depth + 1):
-        if stop_at is not None and not visited.where(F.col("id") == F.lit(stop_at)).isEmpty():
-            break
+        frontier = state.where(F.col("distance") == depth - 1).select(F.col("id").alias("src"))
         reached = (
-            frontier.select(F.col("id").alias("src"))
-            .join(graph, on="src")
+            frontier.join(graph, on="src")
             .select(F.col("dst").alias("id"))
             .distinct()
-            .join(visited.select("id"), on="id", how="left_anti")
+            .join(state.select("id"), on="id", how="left_anti")
             .withColumn("distance", F.lit(depth))
         )
-        frontier = reliable_checkpoint(reached)
-        if frontier.isEmpty():
+        state = reliable_checkpoint(state.unionByName(reached).repartition(parts, "id"))
+        level = state.where(F.col("distance") == depth)
+        probe = F.lit(False) if stop_at is None else F.max(F.col("id") == F.lit(stop_at))
+        found = level.agg(F.count(F.lit(1)).alias("n"), probe.alias("hit")).first()
+        if found["n"] == 0 or found["hit"]:
             break
-        visited = reliable_checkpoint(visited.unionByName(frontier).repartition(parts, "id"))
-    return visited.select("id", F.col("distance").cast("int").alias("distance"))
+    return state.select("id", F.col("distance").cast("int").alias("distance"))
 
 
 def separation(edges: DataFrame, source: int, target: int, max_depth: int = 10) -> DataFrame:

@@ -134,6 +134,11 @@ def ratings_user_holdout_second(spark: SparkSession, data_dir: str) -> DataFrame
     return user_holdout(read_table(spark, data_dir, "ratings"), 11, 20, 0)
 
 
+def rating_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(n): number of ratings rows, repeats and null ratings included."""
+    return read_table(spark, data_dir, "ratings").agg(F.count(F.lit(1)).alias("n"))
+
+
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct raters per item."""
     return distinct_raters_estimate(read_table(spark, data_dir, "ratings"))
@@ -160,6 +165,8 @@ RATING_DISTRIBUTION_SQL = """
 SELECT rating, count(*) AS n FROM ratings WHERE rating IS NOT NULL GROUP BY rating ORDER BY rating
 """
 
+RATING_ROW_COUNT_SQL = "SELECT count(*) AS n FROM ratings"
+
 ITEM_POPULARITY_SQL = """
 SELECT item_id, count(*) AS n FROM ratings GROUP BY item_id ORDER BY n, item_id
 """

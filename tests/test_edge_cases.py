@@ -294,3 +294,29 @@ def test_sorted_text_and_single_file_reports(spark, scratch):
 def test_counting_keeps_null_groups(spark):
     df = spark.createDataFrame([(None,), (None,), ("x",)], "c string")
     assert {r["c"]: r["n"] for r in count_by_key(df, "c").collect()} == {None: 2, "x": 1}
+
+
+def test_many_csv_files_and_typed_lines(spark, scratch):
+    from quarry.functions.arrays import other_of_pair
+    from quarry.sources.csv import read_many
+    from quarry.sources.sinks import write_report_csv
+    from quarry.sources.text import to_typed_table
+
+    # Made-up monthly files.
+    for name, body in [("jan.csv", "agency,fare\nA,1\n"), ("feb.csv", "agency,fare\nA,2\nB,3\n")]:
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as f:
+            f.write(body)
+    paths = [os.path.join(scratch, "jan.csv"), os.path.join(scratch, "feb.csv"), "--verbose"]
+    df = read_many(spark, paths)
+    got = sorted((r["agency"], r["fare"], os.path.basename(r["source_path"])) for r in df.collect())
+    assert got == [("A", "1", "jan.csv"), ("A", "2", "feb.csv"), ("B", "3", "feb.csv")]
+    out = os.path.join(scratch, "report")
+    write_report_csv(df.groupBy("agency").count(), out, ["agency"])
+    files = [p for p in os.listdir(out) if p.endswith(".csv")]
+    assert len(files) == 1
+    assert open(os.path.join(out, files[0]), encoding="utf-8").read().splitlines() == ["agency,count", "A,2", "B,1"]
+    lines = spark.createDataFrame([("1,Ana,33,120",), ("2,Bia,x,7",)], "line string")
+    typed = to_typed_table(lines, "id int, name string, age int, friends int").collect()
+    assert [tuple(r) for r in typed] == [(1, "Ana", 33, 120), (2, "Bia", None, 7)]
+    pairs = spark.createDataFrame([(7, 9), (3, 7)], "a bigint, b bigint")
+    assert [r[0] for r in pairs.select(other_of_pair(F.col("a"), F.col("b"), F.lit(7))).collect()] == [9, 3]

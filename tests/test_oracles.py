@@ -10,6 +10,7 @@ from tests.conftest import data_dir
 
 CASES = [
     (ratings.rating_distribution, ratings.RATING_DISTRIBUTION_SQL),
+    (ratings.rating_row_count, ratings.RATING_ROW_COUNT_SQL),
     (ratings.item_popularity, ratings.ITEM_POPULARITY_SQL),
     (ratings.item_popularity_named, ratings.ITEM_POPULARITY_NAMED_SQL),
     (ratings.top_items, ratings.TOP_ITEMS_SQL),
