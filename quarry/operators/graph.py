@@ -4,8 +4,9 @@ Search runs level by level as joins: the frontier is joined to the edges on
 ``src``, new vertices are kept with an anti-join against the visited set, and
 every level is checkpointed to the shared folder so plans do not grow with
 the depth and lost executors do not replay earlier levels. The deduplicated
-edge table is hash-partitioned by ``src`` once and reused by every level, so
-only the (usually much smaller) frontier is shuffled per level.
+edge table is hash-partitioned once and reused by every level, so only the
+(usually much smaller) frontier is shuffled per level; the edges of hub
+vertices are salted over many partitions (see ``SearchGraph``).
 """
 
 from __future__ import annotations
@@ -46,15 +47,51 @@ def build_vertices(ids: DataFrame, names: DataFrame, edges: DataFrame, default:
     )
 
 
-def search_edges(edges: DataFrame) -> DataFrame:
-    """Distinct edges, hash-partitioned by ``src`` and checkpointed for reuse."""
-    spark = edges.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return reliable_checkpoint(edges.select("src", "dst").distinct().repartition(parts, "src"))
+# Vertices with at least this many distinct out-edges are hubs: their edges are
+# spread over HUB_SALTS partitions. At most MAX_HUBS are salted (a broadcast list).
+HUB_MIN_DEGREE = 100_000
+MAX_HUBS = 10_000
+HUB_SALTS = 64
+
+
+class SearchGraph:
+    """Distinct edges laid out for repeated frontier joins.
+
+    Edges are hash-partitioned by (src, salt) and checkpointed once, so each
+    search level shuffles only the frontier. A hub's edges carry a salt from
+    the hash of their target, which spreads them over ``salts`` partitions;
+    every other edge has salt 0. A frontier vertex that is a hub is copied once
+    per salt before the join, so the join meets all of its edges.
+    """
+
+    def __init__(self, edges: DataFrame, hub_min_degree: int = HUB_MIN_DEGREE, max_hubs: int = MAX_HUBS,
+                 salts: int = HUB_SALTS):
+        spark = edges.sparkSession
+        self.parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.salts = salts
+        distinct = edges.select("src", "dst").distinct()
+        degrees = distinct.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
+        self.hubs = reliable_checkpoint(
+            degrees.where(F.col("_deg") >= hub_min_degree)
+            .orderBy(F.desc("_deg"), F.asc("src"))
+            .limit(max_hubs)
+            .select("src", F.lit(True).alias("_hub"))
+        )
+        salt = F.when(F.col("_hub"), F.pmod(F.xxhash64("dst"), F.lit(salts))).otherwise(F.lit(0)).cast("bigint")
+        laid_out = distinct.join(F.broadcast(self.hubs), on="src", how="left").select("src", "dst", salt.alias("_salt"))
+        self.edges = reliable_checkpoint(laid_out.repartition(self.parts, "src", "_salt"))
+
+    def step(self, frontier: DataFrame) -> DataFrame:
+        """(id): targets of the edges leaving the vertices in ``frontier`` (column src), deduplicated."""
+        every = F.sequence(F.lit(0).cast("bigint"), F.lit(self.salts - 1).cast("bigint"))
+        fanned = frontier.join(F.broadcast(self.hubs), on="src", how="left").select(
+            "src", F.explode(F.when(F.col("_hub"), every).otherwise(F.array(F.lit(0).cast("bigint")))).alias("_salt")
+        )
+        return fanned.join(self.edges, on=["src", "_salt"]).select(F.col("dst").alias("id")).distinct()
 
 
 def shortest_hops(vertices: DataFrame, edges: DataFrame, source: int, max_depth: int = 10,
-                  stop_at: int | None = None) -> DataFrame:
+                  stop_at: int | None = None, **hub_options) -> DataFrame:
     """(id, distance): least hops from ``source`` along edge direction, for every
     vertex reached within ``max_depth``; the source has distance 0.
 
@@ -64,16 +101,14 @@ def shortest_hops(vertices: DataFrame, edges: DataFrame, source: int, max_depth:
     reached (and whether ``stop_at`` was). With ``stop_at`` the search ends
     after the level that reaches that vertex.
     """
-    graph = search_edges(edges)
-    parts = int(vertices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    graph = SearchGraph(edges, **hub_options)
+    parts = graph.parts
     seed = vertices.where(F.col("id") == F.lit(source)).select("id").distinct()
     state = reliable_checkpoint(seed.withColumn("distance", F.lit(0)).repartition(parts, "id"))
     for depth in range(1, max_depth + 1):
         frontier = state.where(F.col("distance") == depth - 1).select(F.col("id").alias("src"))
         reached = (
-            frontier.join(graph, on="src")
-            .select(F.col("dst").alias("id"))
-            .distinct()
+            graph.step(frontier)
             .join(state.select("id"), on="id", how="left_anti")
             .withColumn("distance", F.lit(depth))
         )
@@ -86,7 +121,7 @@ def shortest_hops(vertices: DataFrame, edges: DataFrame, source: int, max_depth:
     return state.select("id", F.col("distance").cast("int").alias("distance"))
 
 
-def separation(edges: DataFrame, source: int, target: int, max_depth: int = 10) -> DataFrame:
+def separation(edges: DataFrame, source: int, target: int, max_depth: int = 10, **hub_options) -> DataFrame:
     """(distance, n_arrivals): breadth-first search from ``source`` that stops at ``target``.
 
     ``n_arrivals`` counts the edges (repeats included) from vertices at
@@ -97,10 +132,10 @@ def separation(edges: DataFrame, source: int, target: int, max_depth: int = 10)
     schema = "distance int, n_arrivals bigint"
     if source == target:
         return spark.createDataFrame([(0, 0)], schema)
-    graph = search_edges(edges)
+    graph = SearchGraph(edges, **hub_options)
     into_target = reliable_checkpoint(edges.where(F.col("dst") == F.lit(target)).select("src"))
     frontier = reliable_checkpoint(
-        graph.where(F.col("src") == F.lit(source)).select(F.col("src").alias("id")).distinct()
+        graph.edges.where(F.col("src") == F.lit(source)).select(F.col("src").alias("id")).distinct()
     )
     visited = frontier
     for depth in range(1, max_depth + 1):
@@ -112,13 +147,7 @@ def separation(edges: DataFrame, source: int, target: int, max_depth: int = 10)
         arrivals = reliable_checkpoint(arrivals)
         if arrivals.first()["n_arrivals"] > 0:
             return arrivals.select(F.lit(depth).cast("int").alias("distance"), "n_arrivals")
-        reached = (
-            frontier.select(F.col("id").alias("src"))
-            .join(graph, on="src")
-            .select(F.col("dst").alias("id"))
-            .distinct()
-            .join(visited, on="id", how="left_anti")
-        )
+        reached = graph.step(frontier.select(F.col("id").alias("src"))).join(visited, on="id", how="left_anti")
         frontier = reliable_checkpoint(reached)
         visited = reliable_checkpoint(visited.unionByName(frontier))
     return spark.createDataFrame([(None, 0)], schema)

@@ -320,3 +320,17 @@ def test_many_csv_files_and_typed_lines(spark, scratch):
     assert [tuple(r) for r in typed] == [(1, "Ana", 33, 120), (2, "Bia", None, 7)]
     pairs = spark.createDataFrame([(7, 9), (3, 7)], "a bigint, b bigint")
     assert [r[0] for r in pairs.select(other_of_pair(F.col("a"), F.col("b"), F.lit(7))).collect()] == [9, 3]
+
+
+def test_hub_salting_keeps_search_exact(spark):
+    # Vertex 1 is a hub with many out-edges; salting its edges must not change answers.
+    edges = spark.createDataFrame(
+        [(1, i) for i in range(2, 40)] + [(i, i + 100) for i in range(2, 40)] + [(139, 1), (5, 5), (1, 2)],
+        "src bigint, dst bigint",
+    )
+    vertices = edges.select(F.col("src").alias("id")).union(edges.select("dst")).distinct()
+    plain = sorted(tuple(r) for r in shortest_hops(vertices, edges, 1).collect())
+    salted = sorted(tuple(r) for r in shortest_hops(vertices, edges, 1, hub_min_degree=5, salts=4).collect())
+    assert plain == salted and len(plain) == 1 + 38 + 38
+    assert tuple(separation(edges, 1, 139, hub_min_degree=5, salts=4).first()) == (2, 1)
+    assert tuple(separation(edges, 1, 102, hub_min_degree=5, salts=4).first()) == (2, 1)
