@@ -56,7 +56,7 @@ def stream_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hashtag_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute sliding hashtag counts on event time, every window."""
     base = work_dir(spark, "stream_window_counts")
-    run_window_counts(spark, data_dir, f"{base}/out", f"{base}/checkpoint", glob=TABLE_GLOB)
+    run_window_counts(spark, data_dir, f"{base}/out", f"{base}/checkpoint", glob=TABLE_GLOB, trigger=None)
     closed = read_sink(spark, f"{base}/out", COUNT_SCHEMA)
     cutoff = last_closed_window_end(closed)
     return closed.unionByName(flush_open_windows(message_table(spark, data_dir, TABLE_GLOB), cutoff))

@@ -7,10 +7,11 @@ left off. Sinks are exactly once: the file sink keeps its own commit log, and
 replayed after a failure replaces its earlier output instead of adding to it.
 
 Window counts use event time (``posted_at``) with half-open windows and a
-watermark that bounds the state. A window is final once the watermark passes
-its end; at the end of a bounded replay the windows still open are finished
-by ``flush_open_windows``, which reads only the messages of the last window
-length before the final cut-off.
+watermark that bounds the state, which holds per-second panes rather than
+window copies (see ``quarry.streaming.panes``). A window is final once the
+watermark passes its end; at the end of a bounded replay the windows still
+open are finished by ``flush_open_windows``, which reads only the messages of
+the last window length before the final cut-off.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.text import hashtags
+from quarry.streaming.panes import finish_partials, partial_window_counts
 
 MESSAGE_SCHEMA = (
     "msg_id bigint, author string, posted_at timestamp, received_at timestamp, lang string, text string"
@@ -149,32 +151,39 @@ def run_tag_extraction(spark: SparkSession, source: str, output: str, checkpoint
 
 
 def run_window_counts(spark: SparkSession, source: str, output: str, checkpoint: str, glob: str | None = None,
-                      trigger: str | None = None, length: int = 300, slide: int = 1,
-                      lateness: int = 3600) -> StreamingQuery:
-    """Write final (window, tag, n) rows of closed windows to the Parquet table ``output``."""
+                      trigger: str | None = None, length: int = 300, lateness: int = 3600,
+                      buckets: int = 64) -> StreamingQuery:
+    """Write final (window_start, window_end, tag, n) rows of closed one-second-slide
+    windows to ``<output>/batch=<id>``, each window once, in the batch that closes it."""
     _use_rocksdb(spark)
-    counts = sliding_counts(tag_occurrences(message_stream(spark, source, glob)), length, slide, lateness)
-    writer = counts.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
-    return _start(writer.outputMode("append"), trigger)
+    partials = partial_window_counts(tag_occurrences(message_stream(spark, source, glob)), length, lateness, buckets)
+    write = batch_writer(output)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        write(finish_partials(batch, length), batch_id)
+
+    writer = partials.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    return _start(writer, trigger)
 
 
 def run_trending(spark: SparkSession, source: str, output: str, checkpoint: str, glob: str | None = None,
-                 trigger: str | None = "1 second", k: int = 10, length: int = 300,
-                 slide: int = 1, lateness: int = 3600) -> StreamingQuery:
+                 trigger: str | None = "1 second", k: int = 10, length: int = 300, lateness: int = 3600,
+                 buckets: int = 64) -> StreamingQuery:
     """Rank the ``k`` commonest tags of every window as soon as it closes.
 
-    In append mode all (window, tag) rows of a window arrive in the batch in
-    which the watermark passes the window's end, so each batch ranks whole
-    windows; ranks are written to ``<output>/batch=<id>``.
+    Windows close when the watermark passes their end; every tag's count of a
+    window arrives in that same micro-batch, so each batch ranks whole
+    windows. Ranks are written to ``<output>/batch=<id>``, replacing any
+    earlier attempt of the batch.
     """
     _use_rocksdb(spark)
-    counts = sliding_counts(tag_occurrences(message_stream(spark, source, glob)), length, slide, lateness)
+    partials = partial_window_counts(tag_occurrences(message_stream(spark, source, glob)), length, lateness, buckets)
     write = batch_writer(output)
 
     def rank_batch(batch: DataFrame, batch_id: int) -> None:
-        write(rank_windows(batch, k), batch_id)
+        write(rank_windows(finish_partials(batch, length), k), batch_id)
 
-    writer = counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(rank_batch)
+    writer = partials.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(rank_batch)
     return _start(writer, trigger)
 
 
