@@ -29,7 +29,7 @@ PARTIAL_SCHEMA = "window_start_s bigint, tag string, n bigint"
 STATE_SCHEMA = "tags array<string>, panes array<bigint>, counts array<bigint>, emitted bigint"
 # Marks "no window emitted yet" and "no window final yet".
 _NONE = -(2**62)
-_SHIFT = 34  # pane seconds fit in 34 bits until the year 2514
+_SHIFT = 34  # offsets of up to 2**34 seconds (544 years) fit beside the tag code
 
 
 def closing_windows(codes: np.ndarray, panes: np.ndarray, counts: np.ndarray, length: int,
@@ -48,15 +48,17 @@ def closing_windows(codes: np.ndarray, panes: np.ndarray, counts: np.ndarray, le
         return empty, empty, empty
     owner = np.repeat(np.arange(len(panes)), lens)
     first = np.repeat(np.cumsum(lens) - lens, lens)
-    starts = lo[owner] + (np.arange(total) - first)
+    # Seconds are packed with the tag code as offsets from the earliest start.
+    base = int(lo.min())
+    starts = lo[owner] + (np.arange(total) - first) - base
     keys = np.unique((codes[owner] << _SHIFT) | starts)
     win_codes, win_starts = keys >> _SHIFT, keys & ((1 << _SHIFT) - 1)
-    cell_keys = (codes << _SHIFT) | panes
+    cell_keys = (codes << _SHIFT) | (panes - base)
     cum = np.concatenate([[0], np.cumsum(counts)])
     n = cum[np.searchsorted(cell_keys, (win_codes << _SHIFT) | (win_starts + length), "left")] - cum[
         np.searchsorted(cell_keys, keys, "left")
     ]
-    return win_codes, win_starts, n
+    return win_codes, win_starts + base, n
 
 
 def _emitter(length: int):
