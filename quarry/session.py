@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -48,7 +49,12 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 
     Used where a plan is read more than once and must give the same rows each
     time (iterations, positions), and so that lost executors are not replayed
-    through the whole history.
+    through the whole history. The rows are persisted while the checkpoint is
+    written, so the plan runs once rather than once to count and once to write.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist(blocking=False)
