@@ -8,6 +8,7 @@ machine-local folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -23,12 +24,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     The SparkContext checkpoint folder is pointed at it as well, so
-    ``DataFrame.checkpoint()`` writes reliable checkpoints there.
+    ``DataFrame.checkpoint()`` writes reliable checkpoints there. When the
+    setting is missing, a local-mode session (one machine) gets a fresh
+    temporary folder; any other session must name a shared folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
     if not root and sc.getCheckpointDir():
         root = sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="quarry-checkpoints-")
+        sc.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder on a file system "
