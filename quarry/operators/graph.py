@@ -52,25 +52,31 @@ def build_vertices(ids: DataFrame, names: DataFrame, edges: DataFrame, default:
 HUB_MIN_DEGREE = 100_000
 MAX_HUBS = 10_000
 HUB_SALTS = 64
+# Search tables get one partition per this many distinct edges, up to the
+# session's shuffle partition count.
+EDGES_PER_PARTITION = 2_000_000
 
 
 class SearchGraph:
     """Distinct edges laid out for repeated frontier joins.
 
     Edges are hash-partitioned by (src, salt) and checkpointed once, so each
-    search level shuffles only the frontier. A hub's edges carry a salt from
+    search level shuffles only the frontier. The partition count follows the
+    number of distinct edges. A hub's edges carry a salt from
     the hash of their target, which spreads them over ``salts`` partitions;
     every other edge has salt 0. A frontier vertex that is a hub is copied once
     per salt before the join, so the join meets all of its edges.
     """
 
     def __init__(self, edges: DataFrame, hub_min_degree: int = HUB_MIN_DEGREE, max_hubs: int = MAX_HUBS,
-                 salts: int = HUB_SALTS):
+                 salts: int = HUB_SALTS, edges_per_partition: int = EDGES_PER_PARTITION):
         spark = edges.sparkSession
-        self.parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.salts = salts
         distinct = edges.select("src", "dst").distinct()
-        degrees = distinct.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
+        degrees = reliable_checkpoint(distinct.groupBy("src").agg(F.count(F.lit(1)).alias("_deg")))
+        total = degrees.agg(F.sum("_deg")).first()[0] or 0
+        ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.parts = max(1, min(ceiling, -(-total // edges_per_partition)))
         self.hubs = reliable_checkpoint(
             degrees.where(F.col("_deg") >= hub_min_degree)
             .orderBy(F.desc("_deg"), F.asc("src"))
@@ -126,28 +132,33 @@ def separation(edges: DataFrame, source: int, target: int, max_depth: int = 10,
 
     ``n_arrivals`` counts the edges (repeats included) from vertices at
     distance - 1 into the target. Source equal to target gives (0, 0); no path
-    within ``max_depth`` gives (null, 0).
+    within ``max_depth`` gives (null, 0). Each level costs one aggregate (the
+    frontier size and its edges into the target) and one checkpoint.
     """
     spark = edges.sparkSession
     schema = "distance int, n_arrivals bigint"
     if source == target:
         return spark.createDataFrame([(0, 0)], schema)
     graph = SearchGraph(edges, **hub_options)
-    into_target = reliable_checkpoint(edges.where(F.col("dst") == F.lit(target)).select("src"))
-    frontier = reliable_checkpoint(
-        graph.edges.where(F.col("src") == F.lit(source)).select(F.col("src").alias("id")).distinct()
+    # Edges into the target, repeats counted, per source vertex.
+    into_target = reliable_checkpoint(
+        edges.where(F.col("dst") == F.lit(target)).groupBy("src").agg(F.count(F.lit(1)).alias("_into"))
     )
-    visited = frontier
+    seed = graph.edges.where(F.col("src") == F.lit(source)).select(F.col("src").alias("id")).distinct()
+    state = reliable_checkpoint(seed.withColumn("distance", F.lit(0)).repartition(graph.parts, "id"))
     for depth in range(1, max_depth + 1):
-        if frontier.isEmpty():
+        frontier = state.where(F.col("distance") == depth - 1).select(F.col("id").alias("src"))
+        level = frontier.join(into_target, on="src", how="left").agg(
+            F.count(F.lit(1)).alias("size"), F.sum(F.coalesce("_into", F.lit(0))).alias("arrivals")
+        ).first()
+        if level["size"] == 0:
             break
-        arrivals = into_target.join(frontier.select(F.col("id").alias("src")), on="src").agg(
-            F.count(F.lit(1)).alias("n_arrivals")
+        if (level["arrivals"] or 0) > 0:
+            return spark.createDataFrame([(depth, int(level["arrivals"]))], schema)
+        reached = (
+            graph.step(frontier)
+            .join(state.select("id"), on="id", how="left_anti")
+            .withColumn("distance", F.lit(depth))
         )
-        arrivals = reliable_checkpoint(arrivals)
-        if arrivals.first()["n_arrivals"] > 0:
-            return arrivals.select(F.lit(depth).cast("int").alias("distance"), "n_arrivals")
-        reached = graph.step(frontier.select(F.col("id").alias("src"))).join(visited, on="id", how="left_anti")
-        frontier = reliable_checkpoint(reached)
-        visited = reliable_checkpoint(visited.unionByName(frontier))
+        state = reliable_checkpoint(state.unionByName(reached).repartition(graph.parts, "id"))
     return spark.createDataFrame([(None, 0)], schema)

@@ -112,10 +112,25 @@ def _use_rocksdb(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
-def _start(writer, trigger: str | None) -> StreamingQuery:
-    if trigger:
-        return writer.trigger(processingTime=trigger).start()
-    query = writer.trigger(availableNow=True).start()
+def _start(writer, trigger: str | None, spark: SparkSession | None = None,
+           state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query; without ``trigger`` run it over what is available and wait.
+
+    ``state_partitions`` fixes the number of state store partitions of a new
+    query (the checkpoint keeps it across restarts); the session's own setting
+    is left as it was.
+    """
+    previous = None
+    if spark is not None and state_partitions:
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        if trigger:
+            return writer.trigger(processingTime=trigger).start()
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        if previous is not None:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
     return query
 
@@ -163,7 +178,7 @@ def run_window_counts(spark: SparkSession, source: str, output: str, checkpoint:
         write(finish_partials(batch, length), batch_id)
 
     writer = partials.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-    return _start(writer, trigger)
+    return _start(writer, trigger, spark, buckets)
 
 
 def run_trending(spark: SparkSession, source: str, output: str, checkpoint: str, glob: str | None = None,
@@ -184,7 +199,7 @@ def run_trending(spark: SparkSession, source: str, output: str, checkpoint: str,
         write(rank_windows(finish_partials(batch, length), k), batch_id)
 
     writer = partials.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(rank_batch)
-    return _start(writer, trigger)
+    return _start(writer, trigger, spark, buckets)
 
 
 def flush_open_windows(messages: DataFrame, closed_until, length_seconds: int = 300,
