@@ -68,7 +68,7 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary_estimate(read_table(spark, data_dir, "book_lines"))
 
 
-# ---- reference SQL ------------------------------------------------------------
+# ---- expected answers as DuckDB SQL over the tables as views ---------------
 
 def _word_count_sql(separator: str, lower: bool) -> str:
     word = "lower(word)" if lower else "word"

@@ -125,7 +125,7 @@ def expense_agency_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "travel_expenses").select("parent_agency", "requesting_agency").distinct()
 
 
-# ---- reference SQL ------------------------------------------------------------
+# ---- expected answers as DuckDB SQL over the tables as views ---------------
 
 _PARSED = r"""
 WITH trimmed AS (

@@ -73,7 +73,7 @@ def approx_top_hashtags(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     return heavy_hitter_tags(read_table(spark, data_dir, "messages"), k)
 
 
-# ---- reference SQL ------------------------------------------------------------
+# ---- expected answers as DuckDB SQL over the tables as views ---------------
 
 def _top_tags_sql(min_length: int) -> str:
     return f"""

@@ -139,7 +139,7 @@ def neighbor_list_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_profile(_links(spark, data_dir))
 
 
-# ---- reference SQL ------------------------------------------------------------
+# ---- expected answers as DuckDB SQL over the tables as views ---------------
 
 _EDGES = "edges AS (SELECT hero_id AS src, unnest(neighbors) AS dst FROM hero_links)"
 _NAMES = (

@@ -66,7 +66,7 @@ def elastic_net_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return elastic_net_scores(read_table(spark, data_dir, "points"))
 
 
-# ---- reference SQL ------------------------------------------------------------
+# ---- expected answers as DuckDB SQL over the tables as views ---------------
 
 POINTS_SPLIT_SQL = """
 SELECT point_id, label, x, substr(md5(CAST(point_id AS VARCHAR)), 1, 1) < '8' AS is_test FROM points

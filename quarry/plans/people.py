@@ -104,7 +104,7 @@ def members_count_by_city_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_by_key(read_table(spark, data_dir, "members"), ["city", "sex"])
 
 
-# ---- reference SQL ------------------------------------------------------------
+# ---- expected answers as DuckDB SQL over the tables as views ---------------
 
 FRIENDS_BY_AGE_SQL = """
 SELECT age, CAST(sum(num_friends) // count(*) AS BIGINT) AS mean_friends FROM members

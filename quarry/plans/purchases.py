@@ -69,7 +69,7 @@ def distinct_products_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---- reference SQL ------------------------------------------------------------
+# ---- expected answers as DuckDB SQL over the tables as views ---------------
 
 CUSTOMER_SPEND_SQL = """
 SELECT customer_id, CAST(sum(amount) AS DECIMAL(22,2)) AS total FROM purchases

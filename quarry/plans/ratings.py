@@ -155,7 +155,7 @@ def ratings_user_holdout(spark: SparkSession, data_dir: str, start: int = 1, sto
     return user_holdout(read_table(spark, data_dir, "ratings"), start, stop, max_test)
 
 
-# ---- reference SQL (DuckDB, tables as views under their names) --------------
+# ---- expected answers as DuckDB SQL over the tables as views ---------------
 
 TITLE_NAMES_SQL = """
 SELECT item_id, max(title) AS name FROM titles WHERE title IS NOT NULL GROUP BY item_id

@@ -69,7 +69,7 @@ def trending_hashtags(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     return finish_trending(spark, data_dir, f"{base}/ranks", TABLE_GLOB, k)
 
 
-# ---- reference SQL ------------------------------------------------------------
+# ---- expected answers as DuckDB SQL over the tables as views ---------------
 
 _TAGS = """
 t AS (SELECT posted_at, text, regexp_replace(text, ' +$', '') AS s FROM messages),

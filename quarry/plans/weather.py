@@ -50,7 +50,7 @@ def weather_kind_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return kind_labels(read_table(spark, data_dir, "weather_readings"))
 
 
-# ---- reference SQL ------------------------------------------------------------
+# ---- expected answers as DuckDB SQL over the tables as views ---------------
 
 STATION_MIN_TEMPERATURE_SQL = """
 WITH s AS (SELECT station, CAST(min(value) AS DOUBLE) * 0.18 + 32 AS f FROM weather_readings

@@ -172,7 +172,7 @@ def test_neighbours_equal_filtered_similarities(spark, scratch):
     assert got == want
 
 
-def test_regression_reference_points(spark):
+def test_regression_on_five_points(spark):
     pts = spark.createDataFrame(
         [(-1.0, 1.1), (0.5, -0.4), (1.2, -1.3), (0.1, 0.0), (-0.6, 0.5)], "label double, x double"
     )
@@ -251,12 +251,14 @@ def test_csv_schema_turns_bad_values_to_null(spark, scratch):
 
 
 def test_text_readers(spark, scratch):
+    # Made-up catalog lines; the first holds a deliberately undecodable byte.
     d1 = os.path.join(scratch, "dict")
     os.makedirs(d1)
     with open(os.path.join(d1, "t.txt"), "wb") as f:
         f.write(b"1|Caf\xe9 (1999)|x\n1|Abc|y\n2||z\n3|Ok\n")
     got = dict(read_dictionary(spark, d1).collect())
     assert got == {1: "Caf� (1999)", 3: "Ok"}
+    # Made-up hero names.
     d2 = os.path.join(scratch, "names")
     os.makedirs(d2)
     with open(os.path.join(d2, "n.txt"), "w", encoding="utf-8") as f:

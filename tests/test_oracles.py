@@ -1,4 +1,4 @@
-"""Each job against its reference SQL in DuckDB, on sf0.01 and on the odd tables."""
+"""Each job against SQL stating its expected answer, run in DuckDB on sf0.01 and on the odd tables."""
 
 from __future__ import annotations
 
@@ -94,7 +94,7 @@ def _duck(folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, folder, job, sql):
+def test_job_matches_expected_sql(spark, folder, job, sql):
     got = job(spark, data_dir(folder))
     names, expected = duck_rows(_duck(folder), sql)
     assert list(got.columns) == names
@@ -102,7 +102,7 @@ def test_job_matches_reference_sql(spark, folder, job, sql):
 
 
 @pytest.mark.parametrize("job,sql", WINDOW_CASES, ids=[c[0].__name__ for c in WINDOW_CASES])
-def test_window_job_matches_reference_sql(spark, job, sql):
+def test_window_job_matches_expected_sql(spark, job, sql):
     got = job(spark, data_dir("sf0.001"))
     names, expected = duck_rows(_duck("sf0.001"), sql)
     assert list(got.columns) == names
