@@ -113,6 +113,13 @@ def hero_named_distances(spark: SparkSession, data_dir: str, source: int = 1, ma
     return distances.join(named, on="id", how="left_semi")
 
 
+def hero_distance_sample(spark: SparkSession, data_dir: str, source: int = 1, max_depth: int = 10,
+                         k: int = 100) -> DataFrame:
+    """The ``k`` named heroes with the smallest ids and their hop distance from ``source``."""
+    named = hero_named_distances(spark, data_dir, source, max_depth)
+    return top_k(named, [F.asc("id")], k)
+
+
 def hero_target_distance(spark: SparkSession, data_dir: str, source: int = 1, target: int = 1014,
                          max_depth: int = 10) -> DataFrame:
     """The target's (id, name, distance); a target that is not a vertex gives nulls."""
@@ -186,6 +193,11 @@ HERO_NAMED_DISTANCES_SQL = f"""
 WITH RECURSIVE {_EDGES}, {_NAMES}, {_VERTICES}, {_bfs(1)}
 SELECT vx.id, vx.name, dist.distance FROM vx LEFT JOIN dist USING (id) WHERE vx.id IN (SELECT id FROM nm)
 """
+HERO_DISTANCE_SAMPLE_SQL = f"""
+WITH RECURSIVE {_EDGES}, {_NAMES}, {_VERTICES}, {_bfs(1)}
+SELECT vx.id, vx.name, dist.distance FROM vx LEFT JOIN dist USING (id) WHERE vx.id IN (SELECT id FROM nm)
+ORDER BY vx.id LIMIT 100
+"""
 HERO_TARGET_DISTANCE_SQL = f"""
 WITH RECURSIVE {_EDGES}, {_NAMES}, {_VERTICES}, {_bfs(1)}
 SELECT t.id, vx.name, dist.distance FROM (SELECT 1014::BIGINT AS id) t

@@ -139,6 +139,12 @@ def rating_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ratings").agg(F.count(F.lit(1)).alias("n"))
 
 
+def ratings_user_holdout_capped(spark: SparkSession, data_dir: str, max_test: int = 1000) -> DataFrame:
+    """Ratings with the hold-out flag for rows 1 to 10 of each user, at most
+    ``max_test`` test rows in all (the first candidates in user order)."""
+    return user_holdout(read_table(spark, data_dir, "ratings"), 1, 10, max_test)
+
+
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct raters per item."""
     return distinct_raters_estimate(read_table(spark, data_dir, "ratings"))
@@ -210,3 +216,13 @@ FROM ratings
 
 RATINGS_USER_HOLDOUT_SQL = _holdout_sql(1, 10)
 RATINGS_USER_HOLDOUT_SECOND_SQL = _holdout_sql(11, 20)
+RATINGS_USER_HOLDOUT_CAPPED_SQL = """
+WITH n AS (
+  SELECT user_id, item_id, rating, rated_at,
+         row_number() OVER (PARTITION BY user_id ORDER BY rated_at, item_id, rating NULLS FIRST) AS num
+  FROM ratings),
+c AS (SELECT *, CASE WHEN num BETWEEN 1 AND 10
+                     THEN row_number() OVER (PARTITION BY num BETWEEN 1 AND 10 ORDER BY user_id, num) END AS cand
+      FROM n)
+SELECT user_id, item_id, rating, rated_at, coalesce(cand <= 1000, false) AS is_test FROM c
+"""

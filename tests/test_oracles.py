@@ -18,6 +18,7 @@ CASES = [
     (ratings.ratings_kfold, ratings.RATINGS_KFOLD_SQL),
     (ratings.ratings_user_holdout, ratings.RATINGS_USER_HOLDOUT_SQL),
     (ratings.ratings_user_holdout_second, ratings.RATINGS_USER_HOLDOUT_SECOND_SQL),
+    (ratings.ratings_user_holdout_capped, ratings.RATINGS_USER_HOLDOUT_CAPPED_SQL),
     (people.city_member_rows, people.CITY_MEMBER_ROWS_SQL),
     (people.friends_by_age, people.FRIENDS_BY_AGE_SQL),
     (people.teenagers, people.TEENAGERS_SQL),
@@ -59,6 +60,7 @@ CASES = [
     (heroes.hero_hop_distances, heroes.HERO_HOP_DISTANCES_SQL),
     (heroes.hero_named_distances, heroes.HERO_NAMED_DISTANCES_SQL),
     (heroes.hero_target_distance, heroes.HERO_TARGET_DISTANCE_SQL),
+    (heroes.hero_distance_sample, heroes.HERO_DISTANCE_SAMPLE_SQL),
     (heroes.degrees_of_separation, heroes.DEGREES_OF_SEPARATION_SQL),
     (heroes.neighbor_list_profile, heroes.NEIGHBOR_LIST_PROFILE_SQL),
     (similarity.co_rated_pairs, similarity.CO_RATED_PAIRS_SQL),
