@@ -27,6 +27,9 @@ MESSAGE_SCHEMA = (
     "msg_id bigint, author string, posted_at timestamp, received_at timestamp, lang string, text string"
 )
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State keys and state partitions of the window jobs. Part of a checkpoint:
+# keep it for restarts; choose more for a new checkpoint of a very busy stream.
+STATE_BUCKETS = 16
 
 
 def message_stream(spark: SparkSession, folder: str, glob: str | None = None,
@@ -167,7 +170,7 @@ def run_tag_extraction(spark: SparkSession, source: str, output: str, checkpoint
 
 def run_window_counts(spark: SparkSession, source: str, output: str, checkpoint: str, glob: str | None = None,
                       trigger: str | None = None, length: int = 300, lateness: int = 3600,
-                      buckets: int = 64) -> StreamingQuery:
+                      buckets: int = STATE_BUCKETS) -> StreamingQuery:
     """Write final (window_start, window_end, tag, n) rows of closed one-second-slide
     windows to ``<output>/batch=<id>``, each window once, in the batch that closes it."""
     _use_rocksdb(spark)
@@ -183,7 +186,7 @@ def run_window_counts(spark: SparkSession, source: str, output: str, checkpoint:
 
 def run_trending(spark: SparkSession, source: str, output: str, checkpoint: str, glob: str | None = None,
                  trigger: str | None = "1 second", k: int = 10, length: int = 300, lateness: int = 3600,
-                 buckets: int = 64) -> StreamingQuery:
+                 buckets: int = STATE_BUCKETS) -> StreamingQuery:
     """Rank the ``k`` commonest tags of every window as soon as it closes.
 
     Windows close when the watermark passes their end; every tag's count of a

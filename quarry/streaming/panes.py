@@ -106,11 +106,12 @@ def _emitter(length: int):
 
 
 def partial_window_counts(tags: DataFrame, length_seconds: int = 300, lateness_seconds: int = 3600,
-                          buckets: int = 64) -> DataFrame:
+                          buckets: int = 16) -> DataFrame:
     """Streaming (window_start_s, tag, n) partial counts of closed windows.
 
     Slide is one second. Sum ``n`` by (window_start_s, tag) within a micro-batch
-    to get each window's count (``finish_partials``).
+    to get each window's count (``finish_partials``). ``buckets`` decides which
+    state key holds a cell, so it must not change for an existing checkpoint.
     """
     pane = F.floor(F.unix_micros("ts") / F.lit(1_000_000)).cast("bigint")
     keyed = tags.withWatermark("ts", f"{lateness_seconds} seconds").select(
