@@ -107,33 +107,41 @@ def rank_windows(counts: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
-    # State lives in RocksDB on each executor's local disk instead of the JVM
-    # heap, and each batch checkpoints a changelog rather than a full snapshot.
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", "").endswith("RocksDBStateStoreProvider"):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+def stateful_settings(state_partitions: int) -> dict[str, str]:
+    """Settings a stateful query records in its checkpoint when it first starts.
+
+    State lives in RocksDB on each executor's local disk instead of the JVM
+    heap, each batch checkpoints a changelog rather than a full snapshot, and
+    the state is split into ``state_partitions`` partitions.
+    """
+    return {
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(state_partitions),
+    }
 
 
 def _start(writer, trigger: str | None, spark: SparkSession | None = None,
-           state_partitions: int | None = None) -> StreamingQuery:
+           settings: dict[str, str] | None = None) -> StreamingQuery:
     """Start a query; without ``trigger`` run it over what is available and wait.
 
-    ``state_partitions`` fixes the number of state store partitions of a new
-    query (the checkpoint keeps it across restarts); the session's own setting
-    is left as it was.
+    ``settings`` apply while the query starts (it keeps its own copy, and its
+    checkpoint keeps them across restarts); the session is then restored.
     """
-    previous = None
-    if spark is not None and state_partitions:
-        previous = spark.conf.get("spark.sql.shuffle.partitions")
-        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    previous: dict[str, str | None] = {}
+    for key, value in (settings or {}).items():
+        previous[key] = spark.conf.get(key, None)
+        spark.conf.set(key, value)
     try:
         if trigger:
             return writer.trigger(processingTime=trigger).start()
         query = writer.trigger(availableNow=True).start()
     finally:
-        if previous is not None:
-            spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     query.awaitTermination()
     return query
 
@@ -173,7 +181,6 @@ def run_window_counts(spark: SparkSession, source: str, output: str, checkpoint:
                       buckets: int = STATE_BUCKETS) -> StreamingQuery:
     """Write final (window_start, window_end, tag, n) rows of closed one-second-slide
     windows to ``<output>/batch=<id>``, each window once, in the batch that closes it."""
-    _use_rocksdb(spark)
     partials = partial_window_counts(tag_occurrences(message_stream(spark, source, glob)), length, lateness, buckets)
     write = batch_writer(output)
 
@@ -181,7 +188,7 @@ def run_window_counts(spark: SparkSession, source: str, output: str, checkpoint:
         write(finish_partials(batch, length), batch_id)
 
     writer = partials.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-    return _start(writer, trigger, spark, buckets)
+    return _start(writer, trigger, spark, stateful_settings(buckets))
 
 
 def run_trending(spark: SparkSession, source: str, output: str, checkpoint: str, glob: str | None = None,
@@ -194,7 +201,6 @@ def run_trending(spark: SparkSession, source: str, output: str, checkpoint: str,
     windows. Ranks are written to ``<output>/batch=<id>``, replacing any
     earlier attempt of the batch.
     """
-    _use_rocksdb(spark)
     partials = partial_window_counts(tag_occurrences(message_stream(spark, source, glob)), length, lateness, buckets)
     write = batch_writer(output)
 
@@ -202,7 +208,7 @@ def run_trending(spark: SparkSession, source: str, output: str, checkpoint: str,
         write(rank_windows(finish_partials(batch, length), k), batch_id)
 
     writer = partials.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(rank_batch)
-    return _start(writer, trigger, spark, buckets)
+    return _start(writer, trigger, spark, stateful_settings(buckets))
 
 
 def flush_open_windows(messages: DataFrame, closed_until, length_seconds: int = 300,
