@@ -178,10 +178,11 @@ def run_tag_extraction(spark: SparkSession, source: str, output: str, checkpoint
 
 def run_window_counts(spark: SparkSession, source: str, output: str, checkpoint: str, glob: str | None = None,
                       trigger: str | None = None, length: int = 300, lateness: int = 3600,
-                      buckets: int = STATE_BUCKETS) -> StreamingQuery:
+                      buckets: int = STATE_BUCKETS, files_per_trigger: int | None = None) -> StreamingQuery:
     """Write final (window_start, window_end, tag, n) rows of closed one-second-slide
     windows to ``<output>/batch=<id>``, each window once, in the batch that closes it."""
-    partials = partial_window_counts(tag_occurrences(message_stream(spark, source, glob)), length, lateness, buckets)
+    messages = message_stream(spark, source, glob, files_per_trigger)
+    partials = partial_window_counts(tag_occurrences(messages), length, lateness, buckets)
     write = batch_writer(output)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -193,7 +194,7 @@ def run_window_counts(spark: SparkSession, source: str, output: str, checkpoint:
 
 def run_trending(spark: SparkSession, source: str, output: str, checkpoint: str, glob: str | None = None,
                  trigger: str | None = "1 second", k: int = 10, length: int = 300, lateness: int = 3600,
-                 buckets: int = STATE_BUCKETS) -> StreamingQuery:
+                 buckets: int = STATE_BUCKETS, files_per_trigger: int | None = None) -> StreamingQuery:
     """Rank the ``k`` commonest tags of every window as soon as it closes.
 
     Windows close when the watermark passes their end; every tag's count of a
@@ -201,7 +202,8 @@ def run_trending(spark: SparkSession, source: str, output: str, checkpoint: str,
     windows. Ranks are written to ``<output>/batch=<id>``, replacing any
     earlier attempt of the batch.
     """
-    partials = partial_window_counts(tag_occurrences(message_stream(spark, source, glob)), length, lateness, buckets)
+    messages = message_stream(spark, source, glob, files_per_trigger)
+    partials = partial_window_counts(tag_occurrences(messages), length, lateness, buckets)
     write = batch_writer(output)
 
     def rank_batch(batch: DataFrame, batch_id: int) -> None:
