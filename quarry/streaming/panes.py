@@ -5,7 +5,8 @@ times; keeping state per (window, tag) therefore costs 300 state rows per
 occurrence. Here state holds per-second counts (cells of tag and second) that
 can still reach an unfinished window, at most ``length + lateness`` seconds
 of them. When the watermark passes a window's end, the window's count is the
-sum of the cells inside it, found with a cumulative sum over sorted cells.
+sum of the cells inside it; a sweep over the cells' entry and exit points
+yields runs of consecutive windows with equal counts, which the JVM expands.
 
 Cells are spread over ``buckets`` state keys by a hash of (tag, second), so a
 tag that dominates the stream is split over many keys and tasks, and each key
@@ -25,40 +26,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-PARTIAL_SCHEMA = "window_start_s bigint, tag string, n bigint"
+PARTIAL_SCHEMA = "first_start_s bigint, last_start_s bigint, tag string, n bigint"
 STATE_SCHEMA = "tags array<string>, panes array<bigint>, counts array<bigint>, emitted bigint"
 # Marks "no window emitted yet" and "no window final yet".
 _NONE = -(2**62)
 _SHIFT = 34  # offsets of up to 2**34 seconds (544 years) fit beside the tag code
 
 
-def closing_windows(codes: np.ndarray, panes: np.ndarray, counts: np.ndarray, length: int,
-                    after: int, until: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(codes, starts, n) of windows [s, s + length) with after < s <= until holding
-    at least one cell; cells (code, pane, count) sorted by (code, pane)."""
+def closing_runs(codes: np.ndarray, panes: np.ndarray, counts: np.ndarray, length: int,
+                 after: int, until: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(codes, first, last, n): runs of consecutive window starts s with
+    after < s <= until over which a tag's window [s, s + length) holds the same
+    positive count ``n``. Cells are (code, pane, count).
+
+    A window's count only changes where a pane enters it (s = pane - length + 1)
+    or leaves it (s = pane + 1); a sweep over those events gives the runs in
+    time proportional to the cells, not to the windows.
+    """
+    empty = np.empty(0, np.int64)
     if until <= after or len(panes) == 0:
-        empty = np.empty(0, np.int64)
-        return empty, empty, empty
-    lo = np.maximum(after + 1, panes - length + 1)
-    hi = np.minimum(until, panes)
-    lens = np.clip(hi - lo + 1, 0, None)
-    total = int(lens.sum())
-    if total == 0:
-        empty = np.empty(0, np.int64)
-        return empty, empty, empty
-    owner = np.repeat(np.arange(len(panes)), lens)
-    first = np.repeat(np.cumsum(lens) - lens, lens)
-    # Seconds are packed with the tag code as offsets from the earliest start.
-    base = int(lo.min())
-    starts = lo[owner] + (np.arange(total) - first) - base
-    keys = np.unique((codes[owner] << _SHIFT) | starts)
-    win_codes, win_starts = keys >> _SHIFT, keys & ((1 << _SHIFT) - 1)
-    cell_keys = (codes << _SHIFT) | (panes - base)
-    cum = np.concatenate([[0], np.cumsum(counts)])
-    n = cum[np.searchsorted(cell_keys, (win_codes << _SHIFT) | (win_starts + length), "left")] - cum[
-        np.searchsorted(cell_keys, keys, "left")
-    ]
-    return win_codes, win_starts + base, n
+        return empty, empty, empty, empty
+    ev_code = np.concatenate([codes, codes])
+    ev_pos = np.concatenate([panes - length + 1, panes + 1])
+    ev_delta = np.concatenate([counts, -counts])
+    base = int(ev_pos.min())
+    keys, inverse = np.unique((ev_code << _SHIFT) | (ev_pos - base), return_inverse=True)
+    delta = np.bincount(inverse, weights=ev_delta).astype(np.int64)
+    code = keys >> _SHIFT
+    pos = (keys & ((1 << _SHIFT) - 1)) + base
+    # Every tag's events sum to zero, so one running sum restarts at 0 per tag.
+    level = np.cumsum(delta)
+    has_next = np.zeros(len(keys), dtype=bool)
+    has_next[:-1] = code[:-1] == code[1:]
+    nxt = np.empty_like(pos)
+    nxt[:-1] = pos[1:]
+    first = np.maximum(pos, after + 1)
+    last = np.minimum(np.where(has_next, nxt - 1, pos), until)
+    keep = has_next & (level > 0) & (first <= last)
+    return code[keep], first[keep], last[keep], level[keep]
 
 
 def _emitter(length: int):
@@ -79,10 +84,10 @@ def _emitter(length: int):
             codes = codes.astype(np.int64)
             panes_a = cells["pane"].to_numpy(np.int64)
             counts_a = cells["n"].to_numpy(np.int64)
-            win_codes, win_starts, n = closing_windows(codes, panes_a, counts_a, length, emitted, until)
+            run_codes, run_first, run_last, n = closing_runs(codes, panes_a, counts_a, length, emitted, until)
         else:
             names, panes_a = [], np.empty(0, np.int64)
-            win_codes = win_starts = n = np.empty(0, np.int64)
+            run_codes = run_first = run_last = n = np.empty(0, np.int64)
         if until > emitted:
             emitted = until
         live = panes_a > emitted
@@ -100,17 +105,23 @@ def _emitter(length: int):
         else:
             state.remove()
         if len(n):
-            yield pd.DataFrame({"window_start_s": win_starts, "tag": np.asarray(names, dtype=object)[win_codes], "n": n})
+            yield pd.DataFrame({
+                "first_start_s": run_first,
+                "last_start_s": run_last,
+                "tag": np.asarray(names, dtype=object)[run_codes],
+                "n": n,
+            })
 
     return emit
 
 
 def partial_window_counts(tags: DataFrame, length_seconds: int = 300, lateness_seconds: int = 3600,
                           buckets: int = 16) -> DataFrame:
-    """Streaming (window_start_s, tag, n) partial counts of closed windows.
+    """Streaming (first_start_s, last_start_s, tag, n) partial counts of closed
+    windows: every window start in the run holds ``n`` of the key's cells.
 
-    Slide is one second. Sum ``n`` by (window_start_s, tag) within a micro-batch
-    to get each window's count (``finish_partials``). ``buckets`` decides which
+    Slide is one second. Expand the runs and sum ``n`` by (window start, tag)
+    within a micro-batch to get each window's count (``finish_partials``). ``buckets`` decides which
     state key holds a cell, so it must not change for an existing checkpoint.
     """
     pane = F.floor(F.unix_micros("ts") / F.lit(1_000_000)).cast("bigint")
@@ -123,8 +134,12 @@ def partial_window_counts(tags: DataFrame, length_seconds: int = 300, lateness_s
 
 
 def finish_partials(partials: DataFrame, length_seconds: int = 300) -> DataFrame:
-    """(window_start, window_end, tag, n): partial counts of one micro-batch summed per window."""
-    summed = partials.groupBy("window_start_s", "tag").agg(F.sum("n").cast("bigint").alias("n"))
+    """(window_start, window_end, tag, n): partial runs of one micro-batch expanded
+    to window starts inside the JVM and summed per window."""
+    starts = partials.select(
+        F.explode(F.sequence("first_start_s", "last_start_s")).alias("window_start_s"), "tag", "n"
+    )
+    summed = starts.groupBy("window_start_s", "tag").agg(F.sum("n").cast("bigint").alias("n"))
     return summed.select(
         F.timestamp_seconds("window_start_s").alias("window_start"),
         F.timestamp_seconds(F.col("window_start_s") + length_seconds).alias("window_end"),

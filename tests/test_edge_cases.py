@@ -338,20 +338,24 @@ def test_hub_salting_keeps_search_exact(spark):
     assert tuple(separation(edges, 1, 102, hub_min_degree=5, salts=4).first()) == (2, 1)
 
 
-def test_pane_windows_match_direct_windows():
+def test_pane_runs_match_direct_windows():
     import numpy as np
 
-    from quarry.streaming.panes import closing_windows
+    from quarry.streaming.panes import closing_runs
 
     # Cells (tag code, second, count) sorted by code then second.
-    codes = np.array([0, 0, 0, 1], dtype=np.int64)
-    panes = np.array([100, 101, 400, 100], dtype=np.int64)
-    counts = np.array([2, 1, 1, 5], dtype=np.int64)
-    got_codes, got_starts, got_n = closing_windows(codes, panes, counts, 300, -(2**62), 150)
-    direct = {}
-    for c, p, k in zip(codes, panes, counts):
-        for s in range(p - 299, p + 1):
-            if s <= 150:
-                direct[(c, s)] = direct.get((c, s), 0) + k
-    assert dict(zip(zip(got_codes.tolist(), got_starts.tolist()), got_n.tolist())) == direct
-    assert closing_windows(codes, panes, counts, 300, 150, 150)[0].size == 0
+    codes = np.array([0, 0, 0, 1, 2], dtype=np.int64)
+    panes = np.array([100, 101, 400, 100, 90], dtype=np.int64)
+    counts = np.array([2, 1, 1, 5, 3], dtype=np.int64)
+    for after, until in [(-(2**62), 150), (-(2**62), 10_000), (0, 395), (120, 120), (150, 150)]:
+        got = {}
+        for c, a, b, n in zip(*closing_runs(codes, panes, counts, 300, after, until)):
+            for s in range(a, b + 1):
+                assert (c, s) not in got
+                got[(c, s)] = n
+        direct = {}
+        for c, p, k in zip(codes, panes, counts):
+            for s in range(p - 299, p + 1):
+                if after < s <= until:
+                    direct[(int(c), s)] = direct.get((int(c), s), 0) + int(k)
+        assert {(int(c), int(s)): int(n) for (c, s), n in got.items()} == direct
