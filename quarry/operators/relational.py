@@ -121,14 +121,17 @@ def attach_names_to_few(few: DataFrame, names: DataFrame, key: str, bound: int)
     return few.join(wanted, on=key, how="left")
 
 
-def collect_sorted_by_key(df: DataFrame, key: str, col: str, name: str, distinct: bool = False) -> DataFrame:
+def collect_sorted_by_key(df: DataFrame, key: str, col: str, name: str, distinct: bool = False,
+                          weight: str | None = None) -> DataFrame:
     """Sorted list of the values of ``col`` per key, repeats kept unless ``distinct``.
 
-    Values are counted per (key, value) first, so the shuffle carries one row
-    per distinct pair and a key with many rows is pre-aggregated on the map
-    side; the list is then rebuilt from the sorted (value, count) pairs.
+    Values are counted per (key, value) first (or their ``weight`` summed), so
+    the shuffle carries one row per distinct pair and a key with many rows is
+    pre-aggregated on the map side; the list is then rebuilt from the sorted
+    (value, count) pairs.
     """
-    pairs = df.where(F.col(col).isNotNull()).groupBy(key, col).agg(F.count(F.lit(1)).alias("_n"))
+    amount = F.sum(weight) if weight else F.count(F.lit(1))
+    pairs = df.where(F.col(col).isNotNull()).groupBy(key, col).agg(amount.alias("_n"))
     if distinct:
         return pairs.groupBy(key).agg(F.sort_array(F.collect_list(col)).alias(name))
     counted = pairs.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(col, "_n"))).alias("_vc"))

@@ -32,17 +32,7 @@ def city_products(purchases: DataFrame, members: DataFrame, distinct: bool = Fal
     )
     cities = members.where(F.col("city").isNotNull()).select(F.col("member_id").alias("customer_id"), "city")
     joined = per_customer.join(cities, on="customer_id", how="inner")
-    per_city = joined.groupBy("city", "product_code").agg(F.sum("_n").alias("_n"))
-    if distinct:
-        return per_city.groupBy("city").agg(F.sort_array(F.collect_list("product_code")).alias("products"))
-    # Expand the counts in sorted product order.
-    pairs = per_city.groupBy("city").agg(F.sort_array(F.collect_list(F.struct("product_code", "_n"))).alias("_pc"))
-    return pairs.select(
-        "city",
-        F.flatten(F.transform("_pc", lambda s: F.array_repeat(s["product_code"], s["_n"].cast("int")))).alias(
-            "products"
-        ),
-    )
+    return collect_sorted_by_key(joined, "city", "product_code", "products", distinct=distinct, weight="_n")
 
 
 # ---- jobs over a data folder ------------------------------------------------

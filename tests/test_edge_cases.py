@@ -6,7 +6,6 @@ import datetime as dt
 import decimal
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import fixed_text, parse_decimal_comma, to_fahrenheit
