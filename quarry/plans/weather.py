@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.labels import READING_KIND_LABELS, recode
 from quarry.functions.numbers import fixed_text, to_fahrenheit
-from quarry.operators.relational import count_by_key
+from quarry.operators.relational import count_by_key, max_by_key, min_by_key
 from quarry.session import read_table
 
 
@@ -18,8 +18,8 @@ def station_extreme(readings: DataFrame, kind: str, highest: bool) -> DataFrame:
     Values are tenths of a degree Celsius.
     """
     rows = readings.where((F.col("kind") == F.lit(kind)) & F.col("value").isNotNull())
-    agg = F.max("value") if highest else F.min("value")
-    per_station = rows.groupBy("station").agg(agg.alias("_v"))
+    extreme = max_by_key if highest else min_by_key
+    per_station = extreme(rows, "station", "value", name="_v")
     fahrenheit = to_fahrenheit(F.col("_v"))
     return per_station.select(
         "station", fahrenheit.alias("fahrenheit"), fixed_text(fahrenheit, 2, " F").alias("text")

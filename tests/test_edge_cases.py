@@ -358,3 +358,16 @@ def test_pane_runs_match_direct_windows():
                 if after < s <= until:
                     direct[(int(c), s)] = direct.get((int(c), s), 0) + int(k)
         assert {(int(c), int(s)): int(n) for (c, s), n in got.items()} == direct
+
+
+def test_union_and_seeded_split(spark):
+    from quarry.operators.relational import union_all
+    from quarry.operators.splits import random_split_column
+
+    a = spark.createDataFrame([(1, "x")], "id bigint, v string")
+    b = spark.createDataFrame([("y", 2)], "v string, id bigint")
+    assert sorted(tuple(r) for r in union_all([a, b, a]).collect()) == [(1, "x"), (1, "x"), (2, "y")]
+    df = spark.range(2000).repartition(4)
+    first = random_split_column(df, [0.5, 0.5], seed=7).groupBy("split").count().collect()
+    sizes = {r["split"]: r["count"] for r in first}
+    assert set(sizes) == {0, 1} and sum(sizes.values()) == 2000 and 800 < sizes[0] < 1200
