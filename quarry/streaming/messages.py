@@ -77,11 +77,11 @@ def sliding_counts(tags: DataFrame, length_seconds: int = 300, slide_seconds: in
         raise ValueError("window length must be a multiple of the slide")
     per_window = length_seconds // slide_seconds
     pane = F.floor(F.unix_micros("ts") / F.lit(slide_seconds * 1_000_000)).cast("bigint")
-    # Spread occurrences over all tasks before the expansion multiplies them;
+    # Spread occurrences over all cores before the expansion multiplies them;
     # hashing tag and time also splits a tag that dominates the stream. The
     # count is explicit so that adaptive execution does not merge this small
     # shuffle back into one task.
-    parts = int(tags.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = 2 * tags.sparkSession.sparkContext.defaultParallelism
     tags = tags.repartition(parts, "tag", "ts")
     starts = tags.select(
         "tag", F.explode(F.sequence(pane - (per_window - 1), pane)).alias("_pane")
