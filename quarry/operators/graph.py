@@ -74,25 +74,36 @@ class SearchGraph:
         self.salts = salts
         distinct = edges.select("src", "dst").distinct()
         degrees = reliable_checkpoint(distinct.groupBy("src").agg(F.count(F.lit(1)).alias("_deg")))
-        total = degrees.agg(F.sum("_deg")).first()[0] or 0
+        stats = degrees.agg(F.sum("_deg").alias("total"), F.max("_deg").alias("top")).first()
+        total, top = stats["total"] or 0, stats["top"] or 0
         ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.parts = max(1, min(ceiling, -(-total // edges_per_partition)))
-        self.hubs = reliable_checkpoint(
-            degrees.where(F.col("_deg") >= hub_min_degree)
-            .orderBy(F.desc("_deg"), F.asc("src"))
-            .limit(max_hubs)
-            .select("src", F.lit(True).alias("_hub"))
-        )
-        salt = F.when(F.col("_hub"), F.pmod(F.xxhash64("dst"), F.lit(salts))).otherwise(F.lit(0)).cast("bigint")
-        laid_out = distinct.join(F.broadcast(self.hubs), on="src", how="left").select("src", "dst", salt.alias("_salt"))
+        if top >= hub_min_degree:
+            self.hubs = reliable_checkpoint(
+                degrees.where(F.col("_deg") >= hub_min_degree)
+                .orderBy(F.desc("_deg"), F.asc("src"))
+                .limit(max_hubs)
+                .select("src", F.lit(True).alias("_hub"))
+            )
+            salt = F.when(F.col("_hub"), F.pmod(F.xxhash64("dst"), F.lit(salts))).otherwise(F.lit(0))
+            laid_out = distinct.join(F.broadcast(self.hubs), on="src", how="left").select(
+                "src", "dst", salt.cast("bigint").alias("_salt")
+            )
+        else:
+            self.hubs = None
+            laid_out = distinct.select("src", "dst", F.lit(0).cast("bigint").alias("_salt"))
         self.edges = reliable_checkpoint(laid_out.repartition(self.parts, "src", "_salt"))
 
     def step(self, frontier: DataFrame) -> DataFrame:
         """(id): targets of the edges leaving the vertices in ``frontier`` (column src), deduplicated."""
-        every = F.sequence(F.lit(0).cast("bigint"), F.lit(self.salts - 1).cast("bigint"))
-        fanned = frontier.join(F.broadcast(self.hubs), on="src", how="left").select(
-            "src", F.explode(F.when(F.col("_hub"), every).otherwise(F.array(F.lit(0).cast("bigint")))).alias("_salt")
-        )
+        if self.hubs is None:
+            fanned = frontier.select("src", F.lit(0).cast("bigint").alias("_salt"))
+        else:
+            every = F.sequence(F.lit(0).cast("bigint"), F.lit(self.salts - 1).cast("bigint"))
+            hub_salts = F.when(F.col("_hub"), every).otherwise(F.array(F.lit(0).cast("bigint")))
+            fanned = frontier.join(F.broadcast(self.hubs), on="src", how="left").select(
+                "src", F.explode(hub_salts).alias("_salt")
+            )
         return fanned.join(self.edges, on=["src", "_salt"]).select(F.col("dst").alias("id")).distinct()
 
 
