@@ -31,20 +31,28 @@ def split_keep_leading(col: Column, separator: str) -> Column:
     )
 
 
-def space_tokens(col: Column) -> Column:
-    """Pieces between single space characters; case and punctuation kept."""
-    return split_keep_leading(col, SPACE)
+def _without_empty(tokens: Column, drop_empty: bool) -> Column:
+    return F.filter(tokens, lambda t: t != "") if drop_empty else tokens
 
 
-def word_tokens(col: Column, unicode: bool = False) -> Column:
+def space_tokens(col: Column, drop_empty: bool = False) -> Column:
+    """Pieces between single space characters; case and punctuation kept.
+
+    With ``drop_empty`` the empty pieces are left out.
+    """
+    return _without_empty(split_keep_leading(col, SPACE), drop_empty)
+
+
+def word_tokens(col: Column, unicode: bool = False, drop_empty: bool = False) -> Column:
     """Lower-cased pieces between runs of non-word characters.
 
     With ``unicode=False`` the word class is ASCII, so accented letters split
     words ('Niterói' gives 'niter' and 'i'); with ``unicode=True`` letters,
     digits, marks and connector punctuation of every script are word characters.
+    With ``drop_empty`` the empty pieces are left out.
     """
     pattern = UNICODE_NON_WORD if unicode else ASCII_NON_WORD
-    return F.transform(split_keep_leading(col, pattern), lambda t: F.lower(t))
+    return _without_empty(F.transform(split_keep_leading(col, pattern), lambda t: F.lower(t)), drop_empty)
 
 
 def hashtags(text: Column, min_length: int = 1, lowercase: bool = True) -> Column:

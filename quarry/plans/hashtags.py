@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import field, hashtags
 from quarry.operators.relational import count_by_key, top_k
 from quarry.session import read_table
+from quarry.sources.text import drop_header_lines
 
 
 def tag_counts(texts: DataFrame, text: Column, min_length: int = 1) -> DataFrame:
@@ -49,9 +50,7 @@ def csv_line_tags(lines: DataFrame, header: str | None = None, k: int = 10, min_
     dropped, repeats included. The text is field ``text_field`` (0-based), which
     ends at the next comma.
     """
-    if header is None:
-        header = lines.first()["line"]
-    body = lines.where(F.col("line") != F.lit(header))
+    body = drop_header_lines(lines, header)
     text = field(F.col("line"), ",", text_field)
     return top_k(tag_counts(body, text, min_length), [F.desc("n"), F.asc("tag")], k)
 

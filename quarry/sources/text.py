@@ -23,6 +23,14 @@ def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     return spark.read.text(paths).withColumnRenamed("value", "line")
 
 
+def drop_header_lines(lines: DataFrame, header: str | None = None, col: str = "line") -> DataFrame:
+    """Lines other than the header, every repeat of it included (files that each
+    start with the header). Without ``header`` the first line read is taken."""
+    if header is None:
+        header = lines.first()[col]
+    return lines.where(F.col(col) != F.lit(header))
+
+
 def parse_fields(lines: DataFrame, separator: str, fields: Sequence[tuple[int, str, str]],
                  lenient: bool = True, col: str = "line") -> DataFrame:
     """Typed columns taken by position from delimited lines.

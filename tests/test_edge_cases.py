@@ -39,6 +39,7 @@ def test_space_split_keeps_leading_and_inner_empties(spark):
     assert _tokens(spark, space_tokens, " a  b  ") == ["", "a", "", "b"]
     assert _tokens(spark, space_tokens, "") == [""]
     assert _tokens(spark, space_tokens, "  ") == []
+    assert _tokens(spark, lambda c: space_tokens(c, drop_empty=True), " a  b  ") == ["a", "b"]
 
 
 def test_ascii_and_unicode_word_split(spark):
@@ -46,6 +47,7 @@ def test_ascii_and_unicode_word_split(spark):
     assert _tokens(spark, lambda c: word_tokens(c, unicode=True), "Niterói é.") == ["niterói", "é"]
     assert _tokens(spark, word_tokens, "...") == []
     assert _tokens(spark, word_tokens, " Ab") == ["", "ab"]
+    assert _tokens(spark, lambda c: word_tokens(c, drop_empty=True), " Ab") == ["ab"]
 
 
 def test_integer_mean_truncates(spark):
