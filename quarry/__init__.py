@@ -10,6 +10,7 @@ Layout:
 * ``quarry.plans``     end-to-end jobs: each reads the tables of a data folder and
   returns a DataFrame.
 * ``quarry.streaming`` Structured Streaming jobs (hashtag windows, trending tags, ingest).
+* ``quarry.cli``       ``python -m quarry JOB DATA_DIR``: run any job from a shell.
 """
 
 __version__ = "0.1.0"
