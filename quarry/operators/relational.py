@@ -13,7 +13,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import reliable_checkpoint
 
 
 def _cols(keys: str | Sequence[str]) -> list[str]:
@@ -110,13 +109,13 @@ def attach_names(df: DataFrame, names: DataFrame, key: str) -> DataFrame:
 def attach_names_to_few(few: DataFrame, names: DataFrame, key: str, bound: int) -> DataFrame:
     """Name lookup for a side known to hold at most ``bound`` rows (a top-k result).
 
-    The small side is computed once and checkpointed (so its upstream is not
-    evaluated twice), then broadcast to cut the dictionary down to its ids, so
-    the dictionary is never shuffled or broadcast whole.
+    The small side is broadcast to cut the dictionary down to its ids, so the
+    dictionary is never shuffled or broadcast whole. Both uses of the small
+    side share its upstream shuffle (Spark reuses the identical exchange), so
+    its input is read once.
     """
     if bound > 100_000:
         return attach_names(few, names, key)
-    few = reliable_checkpoint(few)
     wanted = names.join(F.broadcast(few.select(key)), on=key, how="left_semi")
     return few.join(wanted, on=key, how="left")
 
