@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.text import hashtags
-from quarry.streaming.panes import finish_partials, partial_window_counts
+from quarry.streaming.panes import finish_partials, partial_window_counts, rank_partials
 
 MESSAGE_SCHEMA = (
     "msg_id bigint, author string, posted_at timestamp, received_at timestamp, lang string, text string"
@@ -207,7 +207,7 @@ def run_trending(spark: SparkSession, source: str, output: str, checkpoint: str,
     write = batch_writer(output)
 
     def rank_batch(batch: DataFrame, batch_id: int) -> None:
-        write(rank_windows(finish_partials(batch, length), k), batch_id)
+        write(rank_partials(batch, k, length), batch_id)
 
     writer = partials.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(rank_batch)
     return _start(writer, trigger, spark, stateful_settings(buckets))

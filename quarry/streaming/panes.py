@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -146,3 +146,25 @@ def finish_partials(partials: DataFrame, length_seconds: int = 300) -> DataFrame
         "tag",
         "n",
     )
+
+
+def rank_partials(partials: DataFrame, k: int = 10, length_seconds: int = 300) -> DataFrame:
+    """(window_end, tag, n, rank) of one micro-batch: partial runs expanded,
+    summed per window and tag, and the ``k`` commonest tags of each window
+    ranked (ties by tag).
+
+    Partitioning once by window start serves both the sum and the ranking, so
+    the expanded rows cross the network once.
+    """
+    starts = partials.select(
+        F.explode(F.sequence("first_start_s", "last_start_s")).alias("window_start_s"), "tag", "n"
+    ).repartition("window_start_s")
+    summed = starts.groupBy("window_start_s", "tag").agg(F.sum("n").cast("bigint").alias("n"))
+    order = Window.partitionBy("window_start_s").orderBy(F.desc("n"), F.asc("tag"))
+    ranked = summed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select(
+        F.timestamp_seconds(F.col("window_start_s") + length_seconds).alias("window_end"),
+        "tag",
+        "n",
+        F.col("rank").cast("int"),
+    )

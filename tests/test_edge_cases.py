@@ -373,3 +373,15 @@ def test_union_and_seeded_split(spark):
     first = random_split_column(df, [0.5, 0.5], seed=7).groupBy("split").count().collect()
     sizes = {r["split"]: r["count"] for r in first}
     assert set(sizes) == {0, 1} and sum(sizes.values()) == 2000 and 800 < sizes[0] < 1200
+
+
+def test_ranked_partials_equal_summed_then_ranked(spark):
+    from quarry.streaming.messages import rank_windows
+    from quarry.streaming.panes import finish_partials, rank_partials
+
+    rows = [(0, 5, "#a", 1), (3, 8, "#a", 2), (0, 9, "#b", 2), (4, 4, "#c", 3), (6, 6, "#c", 1)]
+    partials = spark.createDataFrame(rows, "first_start_s bigint, last_start_s bigint, tag string, n bigint")
+    for k in (1, 2, 10):
+        want = sorted(tuple(r) for r in rank_windows(finish_partials(partials, 300), k).collect())
+        got = sorted(tuple(r) for r in rank_partials(partials, k, 300).collect())
+        assert got == want
