@@ -83,6 +83,11 @@ def city_members(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) -
     return in_city(read_table(spark, data_dir, "members"), city)
 
 
+def city_member_ids(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) -> DataFrame:
+    """Member ids of one city."""
+    return in_city(read_table(spark, data_dir, "members"), city, cols=["member_id"])
+
+
 def city_member_rows(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) -> DataFrame:
     """Every column of the members of one city."""
     members = read_table(spark, data_dir, "members")
@@ -116,6 +121,7 @@ MEMBERS_UNDER_21_SQL = "SELECT * FROM members WHERE age < 21"
 MEMBERS_COUNT_BY_AGE_SQL = "SELECT age, count(*) AS n FROM members GROUP BY age"
 MEMBERS_AGE_PLUS_TEN_SQL = "SELECT member_id, name, CAST(age + 10 AS INTEGER) AS age_plus_ten FROM members"
 CITY_MEMBERS_SQL = "SELECT member_id, sex FROM members WHERE city = 'Niterói Alto'"
+CITY_MEMBER_IDS_SQL = "SELECT member_id FROM members WHERE city = 'Niterói Alto'"
 CITY_MEMBER_ROWS_SQL = "SELECT * FROM members WHERE city = 'Niterói Alto'"
 CITY_MEMBERS_BY_SEX_SQL = "SELECT member_id, sex FROM members WHERE city = 'Niterói Alto' AND sex = 'F'"
 MEMBERS_COUNT_BY_CITY_SQL = "SELECT city, count(*) AS n FROM members GROUP BY city"

@@ -20,6 +20,7 @@ CASES = [
     (ratings.ratings_user_holdout_second, ratings.RATINGS_USER_HOLDOUT_SECOND_SQL),
     (ratings.ratings_user_holdout_capped, ratings.RATINGS_USER_HOLDOUT_CAPPED_SQL),
     (people.city_member_rows, people.CITY_MEMBER_ROWS_SQL),
+    (people.city_member_ids, people.CITY_MEMBER_IDS_SQL),
     (people.friends_by_age, people.FRIENDS_BY_AGE_SQL),
     (people.teenagers, people.TEENAGERS_SQL),
     (people.member_names, people.MEMBER_NAMES_SQL),
