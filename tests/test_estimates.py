@@ -65,3 +65,19 @@ def test_heavy_hitters_within_bounds(spark):
     for tag, n in exact.items():
         if n > tenth + 0.002 * total:
             assert tag in approx
+
+
+def test_heavy_hitters_with_more_tags_than_counters(spark):
+    # Made-up messages: three dominant tags among 20,000 rare ones.
+    rare = spark.range(20000).select(F.concat(F.lit("#r"), F.col("id").cast("string")).alias("text"))
+    heavy = spark.range(3000).select(
+        F.concat_ws(" ", F.lit("#big"), F.when(F.col("id") % 2 == 0, F.lit("#mid")).otherwise(F.lit("#low")),
+                    F.when(F.col("id") % 3 == 0, F.lit("#big")).otherwise(F.lit("x"))).alias("text")
+    )
+    messages = rare.unionByName(heavy).repartition(8)
+    total = 20000 + 3000 * 2 + 1000
+    got = {r["tag"]: r["n"] for r in hashtags.heavy_hitter_tags(messages, k=3, tracked=200).collect()}
+    assert set(got) == {"#big", "#mid", "#low"}
+    exact = {"#big": 4000, "#mid": 1500, "#low": 1500}
+    for tag, n in got.items():
+        assert abs(n - exact[tag]) <= 0.05 * total
