@@ -81,3 +81,12 @@ def test_heavy_hitters_with_more_tags_than_counters(spark):
     exact = {"#big": 4000, "#mid": 1500, "#low": 1500}
     for tag, n in got.items():
         assert abs(n - exact[tag]) <= 0.05 * total
+
+
+def test_distinct_raters_for_a_heavily_rated_item(spark):
+    # Made-up ratings: item 1 rated by 200,000 users (each twice), items 2 and 3 by a few.
+    many = spark.range(400000).select((F.col("id") % 200000).alias("user_id"), F.lit(1).cast("bigint").alias("item_id"))
+    few = spark.createDataFrame([(1, 2), (2, 2), (2, 2), (5, 3)], "user_id bigint, item_id bigint")
+    est = {r["item_id"]: r["n_users"] for r in ratings.distinct_raters_estimate(many.unionByName(few)).collect()}
+    assert abs(est[1] - 200000) <= 0.05 * 200000
+    assert est[2] == 2 and est[3] == 1
