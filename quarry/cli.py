@@ -32,6 +32,24 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
+def job_params(job: Callable[..., DataFrame], pairs: list[str]) -> dict[str, object]:
+    """Keyword arguments from ``NAME=VALUE`` texts, typed like the parameters' defaults."""
+    signature = inspect.signature(job)
+    params: dict[str, object] = {}
+    for pair in pairs:
+        name, sep, text = pair.partition("=")
+        if not sep or name not in signature.parameters or name in ("spark", "data_dir"):
+            raise ValueError(f"{job.__name__} has no parameter {name!r}")
+        default = signature.parameters[name].default
+        if isinstance(default, bool):
+            params[name] = text.lower() in ("1", "true", "yes")
+        elif isinstance(default, (int, float)):
+            params[name] = type(default)(text)
+        else:
+            params[name] = text
+    return params
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m quarry", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name")
@@ -40,6 +58,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
+                        help="job parameter, converted to the type of its default (repeatable)")
     args = parser.parse_args(argv)
     available = jobs()
     if args.list or not args.job:
@@ -49,8 +69,13 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in available or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing data folder; see --list")
+    job = available[args.job]
+    try:
+        params = job_params(job, args.param)
+    except ValueError as err:
+        parser.error(str(err))
     spark = SparkSession.builder.appName(f"quarry-{args.job}").getOrCreate()
-    result = available[args.job](spark, args.data_dir)
+    result = job(spark, args.data_dir, **params)
     if args.output:
         writer = result.write.mode("overwrite")
         if args.format == "csv":
