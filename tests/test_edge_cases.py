@@ -385,3 +385,29 @@ def test_ranked_partials_equal_summed_then_ranked(spark):
         want = sorted(tuple(r) for r in rank_windows(finish_partials(partials, 300), k).collect())
         got = sorted(tuple(r) for r in rank_partials(partials, k, 300).collect())
         assert got == want
+
+
+def test_hot_user_pairs_spread_over_tasks(spark):
+    # One user holds most rows; salting must spread that user's pairs over several partitions.
+    rows = [(1, i, 1.0 + i % 5) for i in range(300)] + [(u, u, 3.0) for u in range(2, 50)]
+    r = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double")
+    pairs = co_rated_pairs(r, hot_user_rows=100, salt_buckets=8)
+    parts = pairs.where("user_id = 1").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert parts > 1
+    assert pairs.where("user_id = 1").count() == 300 * 299 // 2
+
+
+def test_dominant_group_is_sorted_across_partitions(spark):
+    # Group 0 holds two thirds of the rows; the range-partitioned sort must split it.
+    from quarry.operators.positions import with_global_position
+
+    rows = [(0, i) for i in range(4000)] + [(g, 0) for g in range(1, 2001)]
+    df = spark.createDataFrame(rows, "g bigint, v bigint").repartition(8)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ordered = df.orderBy("g", "v").select("g", F.spark_partition_id().alias("p"))
+        assert ordered.where("g = 0").select("p").distinct().count() > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    pos = with_global_position(df, [F.asc("g"), F.asc("v")], "p").where("g = 0").agg(F.min("p"), F.max("p")).first()
+    assert tuple(pos) == (1, 4000)
