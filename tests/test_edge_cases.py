@@ -411,3 +411,17 @@ def test_dominant_group_is_sorted_across_partitions(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     pos = with_global_position(df, [F.asc("g"), F.asc("v")], "p").where("g = 0").agg(F.min("p"), F.max("p")).first()
     assert tuple(pos) == (1, 4000)
+
+
+def test_hub_edges_spread_over_partitions(spark):
+    # Vertex 1 is a hub; its salted edges must not sit in a single partition.
+    from quarry.operators.graph import SearchGraph
+
+    edges = spark.createDataFrame([(1, i) for i in range(2, 200)] + [(i, 1) for i in range(2, 50)],
+                                  "src bigint, dst bigint")
+    graph = SearchGraph(edges, hub_min_degree=50, salts=8, edges_per_partition=20)
+    assert graph.parts > 1 and graph.hubs is not None
+    spread = graph.edges.where("src = 1").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert spread > 1
+    reached = graph.step(spark.createDataFrame([(1,)], "src bigint"))
+    assert reached.count() == 198
