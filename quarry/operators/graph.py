@@ -173,3 +173,31 @@ def separation(edges: DataFrame, source: int, target: int, max_depth: int = 10,
         )
         state = reliable_checkpoint(state.unionByName(reached).repartition(graph.parts, "id"))
     return spark.createDataFrame([(None, 0)], schema)
+
+
+def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """(id, component): for each vertex of an edge, the smallest vertex that it can reach, direction ignored.
+
+    Edges are turned towards ever smaller vertices until each component is a
+    star around its smallest one. First every vertex passes the smallest vertex
+    it knows to its larger neighbours, then to its smaller ones. Both steps
+    aggregate by vertex and join the result back, so a hub is no more than one
+    value; each round is checkpointed. Self links and null ends are ignored.
+    """
+    ends = (F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    stars = reliable_checkpoint(edges.where("src is not null and dst is not null and src <> dst").select(*ends).distinct())
+    seen = None
+    for _ in range(max_rounds):
+        both = stars.unionByName(stars.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        lowest = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("low"))
+        larger = both.join(lowest, "src").where("dst > src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+        larger = larger.where("src <> dst").distinct()
+        lowest = larger.groupBy("src").agg(F.min("dst").alias("low"))
+        smaller = larger.join(lowest, "src").select(F.explode(F.array("src", "dst")).alias("src"), F.col("low").alias("dst"))
+        stars = reliable_checkpoint(smaller.where("src <> dst").distinct())
+        state = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if state == seen:
+            break
+        seen = state
+    roots = stars.select(F.col("dst").alias("id"), F.col("dst").alias("component")).distinct()
+    return stars.select(F.col("src").alias("id"), F.col("dst").alias("component")).unionByName(roots)
