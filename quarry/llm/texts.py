@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +67,7 @@ class WordHashes(dict):
     def of(self, texts: Sequence[Sequence[bytes]]) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of the words of all texts in a row, and where each text begins (one more at the end)."""
         starts = np.concatenate([[0], np.cumsum([len(w) for w in texts], dtype=np.int64)]).astype(np.int64)
-        hashes = np.fromiter((self[w] for words in texts for w in words), np.uint64, int(starts[-1]))
+        hashes = np.fromiter(map(self.__getitem__, chain.from_iterable(texts)), np.uint64, int(starts[-1]))
         return hashes, starts
 
 

@@ -80,7 +80,7 @@ def fit(texts: Sequence[bytes], labels: np.ndarray, rounds: int = 150, penalty:
     return table
 
 
-def score_texts(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+def score_texts(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id") -> DataFrame:
     """(doc_id, score): the probability that each whole text is toxic.
 
     Null and empty texts get the score of a text without any n-gram. Without
@@ -99,7 +99,7 @@ def score_texts(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
         return score
 
-    return map_texts(ids_and_texts(docs), compute, "score double")
+    return map_texts(ids_and_texts(docs, id_col), compute, "score double")
 
 
 def train(docs: DataFrame, labels: DataFrame, sample_size: int = SAMPLE_SIZE) -> np.ndarray:
@@ -107,6 +107,12 @@ def train(docs: DataFrame, labels: DataFrame, sample_size: int = SAMPLE_SIZE) ->
     return fit_in_one_task(labelled_sample(docs, labels, "toxic", sample_size), fit)
 
 
+def drop_toxic(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` with a score below ``least``, with all their columns."""
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return score_texts(rows, train(docs, labels), "row").where(F.col("score") < least).select("doc_id.*")
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """(doc_id, held_out, score, predicted) for every document; a score of 0.5 or more predicts a toxic text."""
     docs = read_table(spark, data_dir, "documents")
