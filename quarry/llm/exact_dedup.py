@@ -16,47 +16,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.filters import MAX_FILTER_BITS, look_up
 from quarry.session import read_table, reliable_checkpoint
 
-#: Bits of one block; all bits of a row lie in one block.
-BLOCK_BITS = 32768
-BITS_PER_ROW = 32
-MAX_FILTER_BITS = 1 << 29
-PROBES = 3
-
-
 def text_key(text: Column) -> Column:
     """Lowercase hex SHA-256 of a text with each run of ASCII white space as one space; null counts as empty."""
     return F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), "[\\x20\\x09-\\x0D]+", " "), 256)
 
 
-def _bits(key: Column) -> list[Column]:
-    return [F.pmod(F.xxhash64(key, F.lit(i)), F.lit(BLOCK_BITS)).cast("int") for i in range(PROBES)]
-
-
-def _is_set(bitmap: str, bit: Column) -> Column:
-    byte = F.substring(bitmap, F.shiftright(bit, 3) + 1, F.lit(1))
-    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), bit % 8) == 1
-
-
 def with_repeat_test(rows: DataFrame, keys: DataFrame, max_filter_bits: int = MAX_FILTER_BITS) -> DataFrame:
     """``rows`` with the boolean ``_maybe``: false only where at most one row of ``keys`` has their ``_key``.
 
     ``keys`` is read twice, so it should be a table or a checkpoint.
     """
-    blocks = max(1, min(max_filter_bits, keys.count() * BITS_PER_ROW) // BLOCK_BITS)
-    block = F.pmod(F.xxhash64("_key"), F.lit(blocks))
-    bitmaps = (
-        keys.select(block.alias("_block"), F.explode(F.array(*_bits(F.col("_key")))).alias("_bit"))
-        .groupBy("_block", "_bit").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-        .groupBy("_block").agg(F.bitmap_construct_agg("_bit").alias("_bitmap"))
-    )
-    found = F.lit(True)
-    for bit in _bits(F.col("_key")):
-        found = found & _is_set("_bitmap", bit)
-    # A bitmap has 4 KB, so at most max_filter_bits / 8 bytes are broadcast.
-    looked_up = rows.withColumn("_block", block).join(F.broadcast(bitmaps), "_block", "left")
-    return looked_up.withColumn("_maybe", F.coalesce(found, F.lit(False))).drop("_block", "_bitmap")
+    return look_up(rows, "_key", keys, "_maybe", least=2, max_filter_bits=max_filter_bits)
 
 
 def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

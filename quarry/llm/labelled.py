@@ -47,7 +47,8 @@ def fit_in_one_task(sample: DataFrame, fit: Callable[[list[bytes], np.ndarray],
         yield pa.RecordBatch.from_arrays([pa.array([weights.astype("<f4").tobytes()], pa.binary())], names=["weights"])
 
     ordered = sample.repartition(1).sortWithinPartitions("doc_id")
-    return np.frombuffer(ordered.mapInArrow(run, "weights binary").first()["weights"], "<f4")
+    fitted = ordered.mapInArrow(run, "weights binary").first()
+    return np.frombuffer(fitted["weights"] if fitted else b"", "<f4")
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

@@ -35,19 +35,19 @@ LENGTH = 400
 TRIGGER_BYTES = 16
 #: Dictionary phrases with the same core are compared in slices, one for each so many.
 SLICE_PHRASES = 20_000
-FACTOR = np.uint64(0x9E3779B97F4A7C15)
+FACTOR = 0x9E3779B97F4A7C15
 
 
 class Fingerprints:
-    """Hashes of any part of a text in constant time."""
+    """Hashes of any part of a text in constant time, the same wherever the part stands."""
 
     def __init__(self, text: np.ndarray):
-        self.powers = np.cumprod(np.append(np.uint64(1), np.full(len(text), FACTOR)))
-        values = mixed(text.astype(np.uint64) + np.uint64(1))
-        self.sums = np.append(np.uint64(0), np.cumsum(values * self.powers[:-1]))
+        powers, self.inverse = (np.cumprod(np.append(np.uint64(1), np.full(len(text), factor, np.uint64)))
+                                for factor in (FACTOR, pow(FACTOR, -1, 2**64)))
+        self.sums = np.append(np.uint64(0), np.cumsum(mixed(text.astype(np.uint64) + np.uint64(1)) * powers[:-1]))
 
     def of(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-        return mixed((self.sums[stops] - self.sums[starts]) * self.powers[len(self.powers) - 1 - starts])
+        return mixed((self.sums[stops] - self.sums[starts]) * self.inverse[starts])
 
 
 def phrases(prints: Fingerprints, starts: np.ndarray, length: int, spread: int,

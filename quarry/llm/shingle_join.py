@@ -13,8 +13,11 @@ segments until a set can do without such subsets; the few sets that have more of
 them than that also match each other by them. For each band it chooses the mix of
 exact and one-deletion segments with the fewest expected keys and false matches.
 
-Keys tie sets into clusters. Inside a cluster every pair is verified by its
-shingles, block against block, and only links that join something are returned.
+Sets with a common key are candidates. Most false ones go by a parity sketch: each
+shingle flips one bit, so two sets differ in at least as many shingles as their
+sketches do in bits. The pairs that are left tie sets into clusters, and inside a
+cluster every pair is verified by its shingles. Both steps go through large
+groups block against block, and return no more links than join their members.
 """
 
 from __future__ import annotations
@@ -25,9 +28,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.filters import look_up
 from quarry.llm.texts import WordHashes, groups_of_texts, ids_and_texts, map_texts, mixed, word_ngrams
 from quarry.operators.graph import connected_components
 from quarry.session import read_table, reliable_checkpoint
@@ -37,6 +41,8 @@ SHINGLE_WORDS = 4
 SIMILARITY = 85
 #: Shingles in a block of a cluster; two blocks are compared at a time.
 BLOCK_SHINGLES = 2_000_000
+#: Sets of a key that are compared in one task.
+BLOCK_SETS = 4000
 #: What a set that needs its smallest subsets costs, in keys.
 FALSE_MATCHES = 300
 
@@ -176,11 +182,94 @@ def links(values: np.ndarray, starts: np.ndarray, side: np.ndarray, similarity:
     return found
 
 
+def sketches(values: np.ndarray, starts: np.ndarray) -> list[bytes]:
+    """A parity sketch of each set, with 0.75 to 1.5 bits for each shingle and at least 64."""
+    found = []
+    for start, stop in zip(starts, starts[1:]):
+        bits = max(64, 1 << int(3 * (stop - start) // 4).bit_length())
+        flips = np.bincount((mixed(values[start:stop]) % np.uint64(bits)).astype(np.int64), minlength=bits)
+        found.append(np.packbits(flips % 2 == 1, bitorder="little").tobytes())
+    return found
+
+
+def folded(sketch: bytes, size: int) -> np.ndarray:
+    """The sketch that a set would have with ``size`` bytes."""
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, size // 8), axis=0)
+
+
+def candidates_in_order(keys: np.ndarray, ids: np.ndarray, sizes: np.ndarray, sketch: list[bytes],
+                        similarity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs with a common key whose sketches allow them to be similar; ``keys`` are sorted.
+
+    A pair that others already tie together is left out.
+    """
+    begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    lengths = np.array([len(x) for x in sketch])
+    shared = np.repeat(np.minimum.reduceat(lengths, begins), np.diff(np.append(begins, len(keys)))) if len(keys) else lengths
+    pairs = []
+    for size in np.unique(shared).tolist():
+        rows = np.flatnonzero(shared == size)
+        bits = np.stack([folded(sketch[i], size) for i in rows])
+        key, count, label = keys[rows], sizes[rows], np.arange(len(rows))
+        step, left = 1, np.arange(len(rows) - 1)
+        while len(left):
+            left = left[left + step < len(rows)]
+            left = left[key[left] == key[left + step]]
+            new = left[label[left] != label[left + step]]
+            apart = np.bitwise_count(bits[new] ^ bits[new + step]).sum(axis=1, dtype=np.int64)
+            new = new[(100 + similarity) * apart <= (100 - similarity) * (count[new] + count[new + step])]
+            low = np.minimum(label[new], label[new + step])
+            np.minimum.at(label, new, low)
+            np.minimum.at(label, new + step, low)
+            pairs.append((ids[rows[new]], ids[rows[new + step]]))
+            step += 1
+    return tuple(map(np.concatenate, zip(*pairs))) if pairs else (ids[:0], ids[:0])
+
+
+def block_pairs(rows: DataFrame, group: str, weight: Column, most: int) -> DataFrame:
+    """``rows`` once for each pair of blocks they are needed in, with the columns ``left`` and ``right``.
+
+    A group is dealt into blocks of about ``most`` by weight; all its pairs meet in some pair of blocks.
+    """
+    blocks = F.greatest(F.lit(1), F.ceil(F.sum(weight).over(Window.partitionBy(group)) / most)).cast("int")
+    dealt = rows.withColumn("_blocks", blocks).withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("_blocks")).cast("int"))
+    dealt = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    return dealt.select("*", F.least("block", "_other").alias("left"), F.greatest("block", "_other").alias("right")).drop(
+        "_blocks", "_other")
+
+
+def possible_links(keys: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """(src, dst): sets of the table (key, set_id) that share a key and may be similar by their sketches."""
+    every = Window.partitionBy("key")
+    shared = keys.withColumn("_more", F.min("set_id").over(every) < F.max("set_id").over(every)).where("_more").drop("_more")
+    rows = block_pairs(shared, "key", F.lit(1), BLOCK_SETS).join(sets, "set_id").select(
+        F.xxhash64("key", "left", "right").alias("key"), "set_id", "n_shingles", "sketch")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Takes rows in the order of their key; the last key of a batch waits for the next batch."""
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+            keys = table["key"].to_numpy()
+            ready = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
+            held = table.slice(ready)
+            yield compared(table.slice(0, ready))
+        if held is not None:
+            yield compared(held)
+
+    def compared(table: pa.Table) -> pa.RecordBatch:
+        pairs = candidates_in_order(*(table[c].to_numpy() for c in ("key", "set_id", "n_shingles")),
+                                    table["sketch"].to_pylist(), similarity)
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], names=["src", "dst"])
+
+    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(run, "src bigint, dst bigint")
+
+
 def verified_links(texts: DataFrame, clusters: DataFrame, words: int, similarity: int, block_shingles: int) -> DataFrame:
     """(src, dst): links between the sets of each cluster; ``clusters`` has doc_id, set_id, n_shingles, cluster."""
-    blocks = clusters.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"))
-    members = clusters.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
-    rows = texts.join(members.hint("shuffle_hash"), "doc_id").select("set_id", "text", "cluster", "block", "blocks")
+    # Of the other texts only false alarms of the filter are shuffled.
+    wanted = look_up(texts, "doc_id", clusters.select("doc_id"), "_wanted").where("_wanted").drop("_wanted")
+    rows = wanted.join(clusters.hint("shuffle_hash"), "doc_id").select("set_id", "text", "cluster", "n_shingles")
 
     def with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -199,14 +288,9 @@ def verified_links(texts: DataFrame, clusters: DataFrame, words: int, similarity
         return pa.table({"src": pa.array([ids[i] for i, _ in found], pa.int64()),
                          "dst": pa.array([ids[j] for _, j in found], pa.int64())})
 
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    return (
-        rows.mapInArrow(with_shingles, "set_id bigint, text binary, cluster bigint, block int, blocks int")
-        .withColumn("other", other)
-        .withColumn("left", F.least("block", "other")).withColumn("right", F.greatest("block", "other"))
-        .drop("other", "blocks")
-        .groupBy("cluster", "left", "right").applyInArrow(compare, "src bigint, dst bigint")
-    )
+    sets = rows.mapInArrow(with_shingles, "set_id bigint, text binary, cluster bigint, n_shingles bigint")
+    return block_pairs(sets, "cluster", F.col("n_shingles"), block_shingles).groupBy("cluster", "left", "right").applyInArrow(
+        compare, "src bigint, dst bigint")
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS,
@@ -230,7 +314,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
         def compute(group):
             values, starts = shingles(group, hashes, words)
-            return [np.diff(starts), set_keys(values, starts)]
+            return [np.diff(starts), set_keys(values, starts), pa.array(sketches(values, starts), pa.binary())]
 
         return compute
 
@@ -242,17 +326,14 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             columns = tie(keys, set_keys(values, starts)[number])
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "set_id"])
 
-    sets = reliable_checkpoint(map_texts(texts, describe, "n_shingles bigint, set_id bigint"))
-    lowest = F.min("set_id").over(Window.partitionBy("key"))
-    candidates = (
-        texts.mapInArrow(index, "key bigint, set_id bigint")
-        .select(F.col("set_id").alias("src"), lowest.alias("dst")).where("src <> dst").distinct()
-    )
-    clusters = connected_components(candidates).select(F.col("id").alias("set_id"), F.col("component").alias("cluster"))
-    firsts = sets.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-    firsts = reliable_checkpoint(firsts)
-    found = verified_links(texts, reliable_checkpoint(firsts.join(clusters, "set_id")), words, similarity, block_shingles)
+    sets = reliable_checkpoint(map_texts(texts, describe, "n_shingles bigint, set_id bigint, sketch binary"))
+    firsts = reliable_checkpoint(sets.where("n_shingles > 0").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")))
+    keys = texts.mapInArrow(index, "key bigint, set_id bigint")
+    tied = connected_components(possible_links(keys, firsts.drop("doc_id"), similarity))
+    firsts = firsts.drop("sketch")
+    clusters = reliable_checkpoint(firsts.join(tied.select(F.col("id").alias("set_id"), F.col("component").alias("cluster")), "set_id"))
+    found = verified_links(texts, clusters, words, similarity, block_shingles)
     joined = firsts.join(connected_components(found).withColumnRenamed("id", "set_id"), "set_id", "left")
     joined = joined.withColumn("component", F.coalesce("component", "set_id"))
     smallest = joined.groupBy("component").agg(F.min("doc_id").alias("component_id"))

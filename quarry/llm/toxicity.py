@@ -50,22 +50,21 @@ def ngrams(texts: Sequence[bytes], wanted: np.ndarray | None = None) -> tuple[np
 
 def fit(texts: Sequence[bytes], labels: np.ndarray, rounds: int = 150, penalty: float = 1e-3) -> np.ndarray:
     """The weight of each n-gram in the table, and the constant at the end."""
-    parts = []
+    size = 1 << TABLE_BITS
+    parts, (toxic, held) = [], np.zeros((2, size))
     for i in range(0, len(texts), 500):
         row, slot = ngrams(texts[i:i + 500])
-        parts.append(((row + i).astype(np.int32), slot.astype(np.int32)))
-    rows, slots = map(np.concatenate, zip(*parts))
-    size = 1 << TABLE_BITS
-    toxic = np.bincount(slots, labels[rows], size)
-    held = np.bincount(slots, minlength=size)
-    ratio = (np.log((toxic + 1) / (labels.sum() + 2)) - np.log((held - toxic + 1) / ((1 - labels).sum() + 2)))
+        toxic += np.bincount(slot, labels[row + i], size)
+        held += np.bincount(slot, minlength=size)
+        parts.append((i, row.astype(np.uint16), slot.astype(np.uint32)))
+    ratio = np.log((toxic + 1) / (labels.sum() + 2)) - np.log((held - toxic + 1) / ((1 - labels).sum() + 2))
     expected = held * labels.mean()
     surprise = np.where(held >= MIN_TEXTS, (toxic - expected)**2 / np.maximum(expected * (1 - labels.mean()), 1e-9), 0)
     chosen = np.sort(np.argsort(-surprise, kind="stable")[:FEATURES])
     number = np.full(size, -1)
     number[chosen] = np.arange(len(chosen))
-    kept = number[slots] >= 0
-    rows, columns, ratio = rows[kept], number[slots[kept]], ratio[chosen]
+    parts = [(row[number[slot] >= 0].astype(np.int64) + i, number[slot[number[slot] >= 0]]) for i, row, slot in parts]
+    (rows, columns), ratio = map(np.concatenate, zip(*parts)), ratio[chosen]
     weights, mean, spread = np.zeros((3, len(chosen) + 1))
     weights[-1] = np.log((labels.sum() + 1) / ((1 - labels).sum() + 1))
     for step in range(1, rounds + 1):  # Adam over the whole sample
