@@ -11,7 +11,7 @@ DECIMAL_COMMA = r"^-?[0-9]+(,[0-9]{1,2})?$"
 
 def strip_space(col: Column) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.btrim(col, F.lit(" \t\n\x0b\f\r"))
 
 
 def parse_decimal_comma(col: Column, precision: int = 18, scale: int = 2,
@@ -19,12 +19,13 @@ def parse_decimal_comma(col: Column, precision: int = 18, scale: int = 2,
     """Text such as ``1234,56`` as a decimal; thousands separators are not accepted.
 
     Lenient mode gives null for anything that is not a plain decimal-comma
-    number (``1.234,56``, ``n/d``, ``-``, empty text). Strict mode raises on it.
+    number (``1.234,56``, ``n/d``, ``-``, empty text) or too large. Strict mode raises on it.
     """
     text = strip_space(col)
-    number = F.translate(text, ",", ".").cast(f"decimal({precision},{scale})")
+    plain, kind = F.translate(text, ",", "."), f"decimal({precision},{scale})"
     if lenient:
-        return F.when(text.rlike(DECIMAL_COMMA), number)
+        return F.when(text.rlike(DECIMAL_COMMA), plain.try_cast(kind))
+    number = plain.cast(kind)
     return F.when(text.isNull(), F.lit(None).cast(f"decimal({precision},{scale})")).otherwise(
         F.when(text.rlike(DECIMAL_COMMA), number).otherwise(
             F.raise_error(F.concat(F.lit("malformed amount: "), text))
@@ -44,5 +45,5 @@ def fixed_text(col: Column, decimals: int = 2, suffix: str = "") -> Column:
 
 def last_number_after_space(line: Column) -> Column:
     """The last run of digits that directly follows a space, as bigint (null if none)."""
-    digits = F.regexp_extract(line, r".* ([0-9]+).*", 1)
+    digits = F.regexp_extract(line, r"(?s)\A.* ([0-9]+)", 1)
     return F.when(digits != "", digits.try_cast("bigint"))

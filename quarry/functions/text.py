@@ -21,8 +21,12 @@ SPACE = " "
 
 
 def split_keep_leading(col: Column, separator: str) -> Column:
-    """Array of pieces of ``col`` between matches of the regex ``separator``."""
-    trailing = f"(?:{separator})+\\z"
+    """Array of pieces of ``col`` between matches of ``separator``: one character or class, or a run of it.
+
+    Trailing separators are looked for from the start of a run only, so long runs take linear time.
+    """
+    one = separator.removesuffix("+")
+    trailing = f"(?<!{one}){one}++\\z"
     stripped = F.regexp_replace(col, trailing, "")
     return (
         F.when(col == "", F.array(F.lit("")))

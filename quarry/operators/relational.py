@@ -13,6 +13,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.numbers import strip_space
+
 
 
 def _cols(keys: str | Sequence[str]) -> list[str]:
@@ -85,7 +87,7 @@ def greatest_name(names: DataFrame, key: str, name_col: str, *, trim: bool = Fal
     """
     value = F.col(name_col)
     if trim:
-        value = F.regexp_replace(value, r"^\s+|\s+$", "")
+        value = strip_space(value)
         keep = value.isNotNull() & (value != "")
     else:
         keep = value.isNotNull()
@@ -106,17 +108,15 @@ def attach_names(df: DataFrame, names: DataFrame, key: str) -> DataFrame:
     return df.join(names, on=key, how="left")
 
 
-def attach_names_to_few(few: DataFrame, names: DataFrame, key: str, bound: int) -> DataFrame:
-    """Name lookup for a side known to hold at most ``bound`` rows (a top-k result).
+def attach_names_to_few(few: DataFrame, names: DataFrame, key: str) -> DataFrame:
+    """Name lookup for the few rows of a top-k result.
 
-    The small side is broadcast to cut the dictionary down to its ids, so the
-    dictionary is never shuffled or broadcast whole. Both uses of the small
+    The small side cuts the dictionary down to its ids before the lookup; Spark
+    broadcasts it if it measures it as small. Both uses of the small
     side share its upstream shuffle (Spark reuses the identical exchange), so
     its input is read once.
     """
-    if bound > 100_000:
-        return attach_names(few, names, key)
-    wanted = names.join(F.broadcast(few.select(key)), on=key, how="left_semi")
+    wanted = names.join(few.select(key), on=key, how="left_semi")
     return few.join(wanted, on=key, how="left")
 
 

@@ -75,7 +75,7 @@ def most_connected_hero(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hero with the most co-appearances, ties to the larger id, with its name."""
     best = arg_max(connection_counts(_links(spark, data_dir)), "n", "hero_id")
     names = hero_dictionary(_names(spark, data_dir)).withColumnRenamed("id", "hero_id")
-    return attach_names_to_few(best, names, "hero_id", 1).select("hero_id", "name", "n")
+    return attach_names_to_few(best, names, "hero_id").select("hero_id", "name", "n")
 
 
 def hero_edges(spark: SparkSession, data_dir: str) -> DataFrame:

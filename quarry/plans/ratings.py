@@ -54,7 +54,7 @@ def popularity_named(ratings: DataFrame, titles: DataFrame) -> DataFrame:
 def most_rated(ratings: DataFrame, titles: DataFrame, k: int = 10) -> DataFrame:
     """(item_id, name, n): the ``k`` most rated items, names looked up last."""
     best = top_k(count_by_key(ratings, "item_id"), [F.desc("n"), F.asc("item_id")], k)
-    named = attach_names_to_few(best, title_dictionary(titles), "item_id", k)
+    named = attach_names_to_few(best, title_dictionary(titles), "item_id")
     return named.select("item_id", "name", "n").orderBy(F.desc("n"), F.asc("item_id"))
 
 

@@ -24,7 +24,7 @@ def user_recommendations(ratings: DataFrame, titles: DataFrame, user_id: int = 1
     model = train_als(ratings, seed=seed)
     users = ratings.where((F.col("user_id") == F.lit(user_id)) & F.col("rating").isNotNull()).select("user_id").distinct()
     recs = recommend_for(model, users, k)
-    named = attach_names_to_few(recs, title_dictionary(titles), "item_id", k)
+    named = attach_names_to_few(recs, title_dictionary(titles), "item_id")
     return named.select("item_id", "name", "score", "rank").orderBy("rank")
 
 

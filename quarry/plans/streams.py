@@ -32,7 +32,9 @@ def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
     try:
         return spark.read.schema(schema).parquet(path).select(*cols)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -65,7 +67,11 @@ def stream_hashtag_window_counts(spark: SparkSession, data_dir: str) -> DataFram
 def trending_hashtags(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten commonest tags of every five-minute window."""
     base = work_dir(spark, "trending_hashtags")
-    run_trending(spark, data_dir, f"{base}/ranks", f"{base}/checkpoint", glob=TABLE_GLOB, trigger=None, k=k)
+    query = run_trending(spark, data_dir, f"{base}/ranks", f"{base}/checkpoint", glob=TABLE_GLOB, trigger="1 second", k=k)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
     return finish_trending(spark, data_dir, f"{base}/ranks", TABLE_GLOB, k)
 
 

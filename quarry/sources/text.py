@@ -17,10 +17,13 @@ from quarry.functions.numbers import strip_space
 from quarry.functions.text import field
 
 
-def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """(line): one row per text line of every file under ``path`` (local, HDFS or s3a)."""
+def read_lines(spark: SparkSession, path: str | Sequence[str], separator: str | None = None) -> DataFrame:
+    """(line): one row per text line of every file under ``path`` (local, HDFS or s3a).
+
+    Lines end at ``separator``, by default at any of ``\\n``, ``\\r`` and ``\\r\\n``.
+    """
     paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.text(paths).withColumnRenamed("value", "line")
+    return spark.read.text(paths, lineSep=separator).withColumnRenamed("value", "line")
 
 
 def drop_header_lines(lines: DataFrame, header: str | None = None, col: str = "line") -> DataFrame:
