@@ -2,11 +2,11 @@
 
 Search runs level by level as joins: the frontier is joined to the edges on
 ``src``, new vertices are kept with an anti-join against the visited set, and
-every level is checkpointed to the shared folder so plans do not grow with
-the depth and lost executors do not replay earlier levels. The deduplicated
-edge table is hash-partitioned once and reused by every level, so only the
-(usually much smaller) frontier is shuffled per level; the edges of hub
-vertices are salted over many partitions (see ``SearchGraph``).
+the new vertices of every level are added to a table in the shared folder, so lost
+executors do not replay earlier levels. The deduplicated edge table is
+hash-partitioned once and reused by every level, so only the (usually much
+smaller) frontier is shuffled per level; a vertex's edges are dealt into parts
+in proportion to their number (see ``SearchGraph``).
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import reliable_checkpoint
+from quarry.session import reliable_checkpoint, work_dir
 
 
 def adjacency_to_edges(adjacency: DataFrame, id_col: str = "hero_id", neighbors_col: str = "neighbors") -> DataFrame:
@@ -47,131 +47,104 @@ def build_vertices(ids: DataFrame, names: DataFrame, edges: DataFrame, default:
     )
 
 
-# Vertices with at least this many distinct out-edges are hubs: their edges are
-# spread over HUB_SALTS partitions. At most MAX_HUBS are salted (a broadcast list).
-HUB_MIN_DEGREE = 100_000
-MAX_HUBS = 10_000
-HUB_SALTS = 64
-# Search tables get one partition per this many distinct edges, up to the
-# session's shuffle partition count.
+#: Distinct edges of one vertex that a part holds.
+PART_EDGES = 100_000
+#: Search tables get one partition per this many distinct edges, up to the
+#: session's shuffle partition count.
 EDGES_PER_PARTITION = 2_000_000
 
 
 class SearchGraph:
     """Distinct edges laid out for repeated frontier joins.
 
-    Edges are hash-partitioned by (src, salt) and checkpointed once, so each
-    search level shuffles only the frontier. The partition count follows the
-    number of distinct edges. A hub's edges carry a salt from
-    the hash of their target, which spreads them over ``salts`` partitions;
-    every other edge has salt 0. A frontier vertex that is a hub is copied once
-    per salt before the join, so the join meets all of its edges.
+    Each vertex has one part for every ``part_edges`` of its out-edges, and an
+    edge's part comes from the hash of its target. Edges are hash-partitioned by
+    (src, part) and checkpointed once, so each search level shuffles only the
+    frontier, in which a vertex stands once for each of its parts. Visited
+    vertices are a Parquet table with one folder for each distance.
     """
 
-    def __init__(self, edges: DataFrame, hub_min_degree: int = HUB_MIN_DEGREE, max_hubs: int = MAX_HUBS,
-                 salts: int = HUB_SALTS, edges_per_partition: int = EDGES_PER_PARTITION):
-        spark = edges.sparkSession
-        self.salts = salts
-        distinct = edges.select("src", "dst").distinct()
-        degrees = reliable_checkpoint(distinct.groupBy("src").agg(F.count(F.lit(1)).alias("_deg")))
-        stats = degrees.agg(F.sum("_deg").alias("total"), F.max("_deg").alias("top")).first()
-        total, top = stats["total"] or 0, stats["top"] or 0
-        ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.parts = max(1, min(ceiling, -(-total // edges_per_partition)))
-        if top >= hub_min_degree:
-            self.hubs = reliable_checkpoint(
-                degrees.where(F.col("_deg") >= hub_min_degree)
-                .orderBy(F.desc("_deg"), F.asc("src"))
-                .limit(max_hubs)
-                .select("src", F.lit(True).alias("_hub"))
-            )
-            salt = F.when(F.col("_hub"), F.pmod(F.xxhash64("dst"), F.lit(salts))).otherwise(F.lit(0))
-            laid_out = distinct.join(F.broadcast(self.hubs), on="src", how="left").select(
-                "src", "dst", salt.cast("bigint").alias("_salt")
-            )
-        else:
-            self.hubs = None
-            laid_out = distinct.select("src", "dst", F.lit(0).cast("bigint").alias("_salt"))
-        self.edges = reliable_checkpoint(laid_out.repartition(self.parts, "src", "_salt"))
+    def __init__(self, edges: DataFrame, part_edges: int = PART_EDGES, edges_per_partition: int = EDGES_PER_PARTITION):
+        self.spark, self.path = edges.sparkSession, work_dir(edges.sparkSession, "search")
+        distinct = reliable_checkpoint(edges.select("src", "dst").distinct())
+        ceiling = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        self.partitions = max(1, min(ceiling, -(-distinct.count() // edges_per_partition)))
+        degrees = distinct.groupBy("src").agg(F.ceil(F.count(F.lit(1)) / part_edges).cast("int").alias("_parts"))
+        # Vertices with a single part need no row, so Spark can pick a cheap join by the table's size.
+        self.several = reliable_checkpoint(degrees.where(F.col("_parts") > 1))
+        part = F.pmod(F.xxhash64("dst"), F.coalesce("_parts", F.lit(1))).cast("int")
+        laid_out = distinct.join(self.several, on="src", how="left").select("src", "dst", part.alias("part"))
+        self.edges = reliable_checkpoint(laid_out.repartition(self.partitions, "src", "part"))
 
     def step(self, frontier: DataFrame) -> DataFrame:
-        """(id): targets of the edges leaving the vertices in ``frontier`` (column src), deduplicated."""
-        if self.hubs is None:
-            fanned = frontier.select("src", F.lit(0).cast("bigint").alias("_salt"))
-        else:
-            every = F.sequence(F.lit(0).cast("bigint"), F.lit(self.salts - 1).cast("bigint"))
-            hub_salts = F.when(F.col("_hub"), every).otherwise(F.array(F.lit(0).cast("bigint")))
-            fanned = frontier.join(F.broadcast(self.hubs), on="src", how="left").select(
-                "src", F.explode(hub_salts).alias("_salt")
-            )
-        return fanned.join(self.edges, on=["src", "_salt"]).select(F.col("dst").alias("id")).distinct()
+        """(id): targets of the edges leaving the vertices in ``frontier`` (column id), deduplicated."""
+        parts = F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1))
+        fanned = frontier.select(F.col("id").alias("src")).join(self.several, on="src", how="left").select(
+            "src", parts.alias("part"))
+        return fanned.join(self.edges, on=["src", "part"]).select(F.col("dst").alias("id")).distinct()
+
+    def visit(self, vertices: DataFrame, distance: int) -> DataFrame:
+        """(id): ``vertices``, after they were written as those at ``distance``."""
+        path = f"{self.path}/distance={distance}"
+        vertices.select(F.col("id").cast("bigint")).write.parquet(path)
+        return self.spark.read.schema("id bigint").parquet(path)
+
+    def visited(self) -> DataFrame:
+        """(id, distance) of all vertices written so far."""
+        return self.spark.read.schema("id bigint, distance int").parquet(self.path)
+
+    def next_level(self, frontier: DataFrame, distance: int) -> DataFrame:
+        """(id): vertices one edge from ``frontier`` that no earlier level has."""
+        return self.visit(self.step(frontier).join(self.visited(), on="id", how="left_anti"), distance)
 
 
 def shortest_hops(vertices: DataFrame, edges: DataFrame, source: int, max_depth: int = 10,
-                  stop_at: int | None = None, **hub_options) -> DataFrame:
+                  stop_at: int | None = None, **layout) -> DataFrame:
     """(id, distance): least hops from ``source`` along edge direction, for every
     vertex reached within ``max_depth``; the source has distance 0.
 
-    The search state is one table of visited vertices and their distance,
-    hash-partitioned by id and checkpointed after each level; each level costs
-    one checkpoint and one small aggregate that tells whether anything new was
-    reached (and whether ``stop_at`` was). With ``stop_at`` the search ends
-    after the level that reaches that vertex.
+    Each level writes only its new vertices and costs one small aggregate, which
+    tells whether there are any (and whether ``stop_at`` is among them). With
+    ``stop_at`` the search ends after the level that reaches that vertex.
     """
-    graph = SearchGraph(edges, **hub_options)
-    parts = graph.parts
-    seed = vertices.where(F.col("id") == F.lit(source)).select("id").distinct()
-    state = reliable_checkpoint(seed.withColumn("distance", F.lit(0)).repartition(parts, "id"))
+    graph = SearchGraph(edges, **layout)
+    level = graph.visit(vertices.where(F.col("id") == F.lit(source)).select("id").distinct(), 0)
     for depth in range(1, max_depth + 1):
-        frontier = state.where(F.col("distance") == depth - 1).select(F.col("id").alias("src"))
-        reached = (
-            graph.step(frontier)
-            .join(state.select("id"), on="id", how="left_anti")
-            .withColumn("distance", F.lit(depth))
-        )
-        state = reliable_checkpoint(state.unionByName(reached).repartition(parts, "id"))
-        level = state.where(F.col("distance") == depth)
-        probe = F.lit(False) if stop_at is None else F.max(F.col("id") == F.lit(stop_at))
-        found = level.agg(F.count(F.lit(1)).alias("n"), probe.alias("hit")).first()
+        level = graph.next_level(level, depth)
+        hit = F.lit(False) if stop_at is None else F.max(F.col("id") == F.lit(stop_at))
+        found = level.agg(F.count(F.lit(1)).alias("n"), hit.alias("hit")).first()
         if found["n"] == 0 or found["hit"]:
             break
-    return state.select("id", F.col("distance").cast("int").alias("distance"))
+    return graph.visited()
 
 
-def separation(edges: DataFrame, source: int, target: int, max_depth: int = 10, **hub_options) -> DataFrame:
+def separation(edges: DataFrame, source: int, target: int, max_depth: int = 10, **layout) -> DataFrame:
     """(distance, n_arrivals): breadth-first search from ``source`` that stops at ``target``.
 
     ``n_arrivals`` counts the edges (repeats included) from vertices at
     distance - 1 into the target. Source equal to target gives (0, 0); no path
     within ``max_depth`` gives (null, 0). Each level costs one aggregate (the
-    frontier size and its edges into the target) and one checkpoint.
+    frontier size and its edges into the target) and one write of its new vertices.
     """
     spark = edges.sparkSession
     schema = "distance int, n_arrivals bigint"
     if source == target:
         return spark.createDataFrame([(0, 0)], schema)
-    graph = SearchGraph(edges, **hub_options)
+    graph = SearchGraph(edges, **layout)
     # Edges into the target, repeats counted, per source vertex.
     into_target = reliable_checkpoint(
-        edges.where(F.col("dst") == F.lit(target)).groupBy("src").agg(F.count(F.lit(1)).alias("_into"))
+        edges.where(F.col("dst") == F.lit(target)).groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("_into"))
     )
-    seed = graph.edges.where(F.col("src") == F.lit(source)).select(F.col("src").alias("id")).distinct()
-    state = reliable_checkpoint(seed.withColumn("distance", F.lit(0)).repartition(graph.parts, "id"))
+    level = graph.visit(graph.edges.where(F.col("src") == F.lit(source)).select(F.col("src").alias("id")).distinct(), 0)
     for depth in range(1, max_depth + 1):
-        frontier = state.where(F.col("distance") == depth - 1).select(F.col("id").alias("src"))
-        level = frontier.join(into_target, on="src", how="left").agg(
+        found = level.join(into_target, on="id", how="left").agg(
             F.count(F.lit(1)).alias("size"), F.sum(F.coalesce("_into", F.lit(0))).alias("arrivals")
         ).first()
-        if level["size"] == 0:
+        if found["size"] == 0:
             break
-        if (level["arrivals"] or 0) > 0:
-            return spark.createDataFrame([(depth, int(level["arrivals"]))], schema)
-        reached = (
-            graph.step(frontier)
-            .join(state.select("id"), on="id", how="left_anti")
-            .withColumn("distance", F.lit(depth))
-        )
-        state = reliable_checkpoint(state.unionByName(reached).repartition(graph.parts, "id"))
+        if found["arrivals"] > 0:
+            return spark.createDataFrame([(depth, int(found["arrivals"]))], schema)
+        level = graph.next_level(level, depth)
     return spark.createDataFrame([(None, 0)], schema)
 
 

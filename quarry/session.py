@@ -2,8 +2,8 @@
 
 Jobs that write files (exports, checkpoints, streaming sinks) put them under the
 folder named by ``spark.checkpoint.dir``. On a cluster that setting names a
-shared file system every executor can reach; this module never invents a
-machine-local folder.
+shared file system every executor can reach. Only a local-mode session, which is
+one machine, gets a temporary folder where the setting is missing.
 """
 
 from __future__ import annotations

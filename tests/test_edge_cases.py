@@ -21,7 +21,7 @@ from quarry.operators.relational import (
     integer_mean_by_key,
     top_k,
 )
-from quarry.operators.similarity import co_rated_pairs, item_similarities, neighbours_of
+from quarry.operators.similarity import co_rated_pairs, item_similarities, neighbours_of, rows_by_block_pair
 from quarry.operators.splits import kfold_split, per_group_holdout
 from quarry.plans.expenses import file_agency_summary, range_reports
 from quarry.plans.hashtags import csv_line_tags
@@ -152,12 +152,12 @@ def test_cosine_uses_co_raters_only(spark):
     assert got == {(10, 20): (0.96, 2), (30, 40): (0.0, 1)}
 
 
-def test_salted_pairs_equal_plain_pairs(spark):
+def test_pairs_by_block_equal_plain_pairs(spark):
     rows = [(1, i, float(i % 5 + 1)) for i in range(40)] + [(2, 3, 2.0), (2, 3, 4.0), (2, 5, 1.0), (3, 7, None)]
     r = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double")
     plain = sorted(tuple(x) for x in co_rated_pairs(r).collect())
-    salted = sorted(tuple(x) for x in co_rated_pairs(r, hot_user_rows=10, salt_buckets=4).collect())
-    assert plain == salted
+    for block_rows in (1, 10, 39):
+        assert plain == sorted(tuple(x) for x in co_rated_pairs(r, block_rows=block_rows).collect())
     assert len(plain) == 40 * 39 // 2 + 2
 
 
@@ -325,18 +325,18 @@ def test_many_csv_files_and_typed_lines(spark, scratch):
     assert [r[0] for r in pairs.select(other_of_pair(F.col("a"), F.col("b"), F.lit(7))).collect()] == [9, 3]
 
 
-def test_hub_salting_keeps_search_exact(spark):
-    # Vertex 1 is a hub with many out-edges; salting its edges must not change answers.
+def test_hub_parts_keep_search_exact(spark):
+    # Vertex 1 is a hub with many out-edges; dealing them into parts must not change answers.
     edges = spark.createDataFrame(
         [(1, i) for i in range(2, 40)] + [(i, i + 100) for i in range(2, 40)] + [(139, 1), (5, 5), (1, 2)],
         "src bigint, dst bigint",
     )
     vertices = edges.select(F.col("src").alias("id")).union(edges.select("dst")).distinct()
     plain = sorted(tuple(r) for r in shortest_hops(vertices, edges, 1).collect())
-    salted = sorted(tuple(r) for r in shortest_hops(vertices, edges, 1, hub_min_degree=5, salts=4).collect())
-    assert plain == salted and len(plain) == 1 + 38 + 38
-    assert tuple(separation(edges, 1, 139, hub_min_degree=5, salts=4).first()) == (2, 1)
-    assert tuple(separation(edges, 1, 102, hub_min_degree=5, salts=4).first()) == (2, 1)
+    dealt = sorted(tuple(r) for r in shortest_hops(vertices, edges, 1, part_edges=5).collect())
+    assert plain == dealt and len(plain) == 1 + 38 + 38
+    assert tuple(separation(edges, 1, 139, part_edges=5).first()) == (2, 1)
+    assert tuple(separation(edges, 1, 102, part_edges=5).first()) == (2, 1)
 
 
 def test_pane_runs_match_direct_windows():
@@ -387,14 +387,15 @@ def test_ranked_partials_equal_summed_then_ranked(spark):
         assert got == want
 
 
-def test_hot_user_pairs_spread_over_tasks(spark):
-    # One user holds most rows; salting must spread that user's pairs over several partitions.
+def test_pairs_of_one_join_key_are_bounded(spark):
+    # One user holds most rows; no join key may hold more than two blocks of them.
     rows = [(1, i, 1.0 + i % 5) for i in range(300)] + [(u, u, 3.0) for u in range(2, 50)]
     r = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double")
-    pairs = co_rated_pairs(r, hot_user_rows=100, salt_buckets=8)
-    parts = pairs.where("user_id = 1").select(F.spark_partition_id().alias("p")).distinct().count()
-    assert parts > 1
-    assert pairs.where("user_id = 1").count() == 300 * 299 // 2
+    sizes = [x["count"] for x in rows_by_block_pair(r, block_rows=30).groupBy("user_id", "low", "high").count().collect()]
+    assert len(sizes) == 10 * 11 // 2 + 48 and max(sizes) < 2 * 2 * 30
+    pairs = co_rated_pairs(r, block_rows=30).where("user_id = 1")
+    assert pairs.select(F.spark_partition_id().alias("p")).distinct().count() > 1
+    assert pairs.count() == 300 * 299 // 2
 
 
 def test_dominant_group_is_sorted_across_partitions(spark):
@@ -414,14 +415,14 @@ def test_dominant_group_is_sorted_across_partitions(spark):
 
 
 def test_hub_edges_spread_over_partitions(spark):
-    # Vertex 1 is a hub; its salted edges must not sit in a single partition.
+    # Vertex 1 is a hub; its edges must not sit in a single partition.
     from quarry.operators.graph import SearchGraph
 
     edges = spark.createDataFrame([(1, i) for i in range(2, 200)] + [(i, 1) for i in range(2, 50)],
                                   "src bigint, dst bigint")
-    graph = SearchGraph(edges, hub_min_degree=50, salts=8, edges_per_partition=20)
-    assert graph.parts > 1 and graph.hubs is not None
+    graph = SearchGraph(edges, part_edges=25, edges_per_partition=20)
+    assert graph.partitions > 1 and graph.several.count() == 1
     spread = graph.edges.where("src = 1").select(F.spark_partition_id().alias("p")).distinct().count()
     assert spread > 1
-    reached = graph.step(spark.createDataFrame([(1,)], "src bigint"))
+    reached = graph.step(spark.createDataFrame([(1,)], "id bigint"))
     assert reached.count() == 198
