@@ -134,20 +134,15 @@ def index_keys(values: np.ndarray, starts: np.ndarray, similarity: int) -> tuple
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def tie(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fewer (key, set) rows that tie the same sets together.
+def distinct_rows(keys: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The (key, set) rows without repeats, as signed integers.
 
-    Of several sets with a key only the first keeps it; each other one is tied to
-    the first by a key of the two. So a key that very many sets have leaves each
-    group of texts once.
+    Every set keeps all its keys: one that is unlike most sets with a key can still be similar to another of them.
     """
     order = np.lexsort((sets, keys))
     keys, sets = keys[order], sets[order]
-    new = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
-    head = sets[np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))] if len(keys) else sets
-    other = np.unique(np.stack([head, sets])[:, sets != head], axis=1)
-    pair = mixed(mixed(other[0].view(np.uint64)) + other[1].view(np.uint64))
-    return np.concatenate([keys[new], pair, pair]).view(np.int64), np.concatenate([sets[new], other[0], other[1]])
+    new = np.append(True, (keys[1:] != keys[:-1]) | (sets[1:] != sets[:-1]))[:len(keys)]
+    return keys[new].view(np.int64), sets[new]
 
 
 def links(values: np.ndarray, starts: np.ndarray, side: np.ndarray, similarity: int) -> list[tuple[int, int]]:
@@ -218,10 +213,11 @@ def candidates_in_order(keys: np.ndarray, ids: np.ndarray, sizes: np.ndarray, sk
             new = left[label[left] != label[left + step]]
             apart = np.bitwise_count(bits[new] ^ bits[new + step]).sum(axis=1, dtype=np.int64)
             new = new[(100 + similarity) * apart <= (100 - similarity) * (count[new] + count[new + step])]
-            low = np.minimum(label[new], label[new + step])
-            np.minimum.at(label, new, low)
-            np.minimum.at(label, new + step, low)
             pairs.append((ids[rows[new]], ids[rows[new + step]]))
+            ends = np.sort([label[new], label[new + step]], axis=0)
+            np.minimum.at(label, ends[1], ends[0])
+            while len(new) and (label[label] != label).any():  # until every row has the label of its whole group
+                label = label[label]
             step += 1
     return tuple(map(np.concatenate, zip(*pairs))) if pairs else (ids[:0], ids[:0])
 
@@ -241,7 +237,7 @@ def block_pairs(rows: DataFrame, group: str, weight: Column, most: int) -> DataF
 def possible_links(keys: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """(src, dst): sets of the table (key, set_id) that share a key and may be similar by their sketches."""
     every = Window.partitionBy("key")
-    shared = keys.withColumn("_more", F.min("set_id").over(every) < F.max("set_id").over(every)).where("_more").drop("_more")
+    shared = keys.withColumn("_more", F.min("set_id").over(every) < F.max("set_id").over(every)).where("_more").drop("_more").distinct()
     rows = block_pairs(shared, "key", F.lit(1), BLOCK_SETS).join(sets, "set_id").select(
         F.xxhash64("key", "left", "right").alias("key"), "set_id", "n_shingles", "sketch")
 
@@ -323,7 +319,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         for _, group in groups_of_texts(batches):
             values, starts = shingles(group, hashes, words)
             number, keys = index_keys(values, starts, similarity)
-            columns = tie(keys, set_keys(values, starts)[number])
+            columns = distinct_rows(keys, set_keys(values, starts)[number])
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "set_id"])
 
     sets = reliable_checkpoint(map_texts(texts, describe, "n_shingles bigint, set_id bigint, sketch binary"))

@@ -100,6 +100,19 @@ def test_near_copies(docs, texts):
     assert {i: (r.n_shingles, r.component_id) for i, r in found.items()} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_copies_that_are_similar_to_their_original_only(spark):
+    draw = random.Random(3)
+    original = [f"w{i}" for i in range(212)]
+    rows = [(0, " ".join(original))]
+    for i in range(1, 101):  # made-up copies: 4 words changed give 0.86 to the original, and about 0.74 to each other
+        copy = list(original)
+        for part in range(4):
+            copy[53 * part + draw.randint(4, 48)] = f"new{i}"
+        rows.append((i, " ".join(copy)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    assert {r.component_id for r in shingle_join.near_copies(docs).collect()} == {0}
+
+
 def test_index_finds_all_similar_sets():
     draw = np.random.default_rng(2)
     for size in (7, 12, 30, 80, 300, 2000):
