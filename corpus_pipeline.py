@@ -33,8 +33,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the passages that stand in the corpus more than once."""
-    return cut_repeats(docs)
+    """All documents, without the passages of over 50 words or 400 bytes that stand in the corpus more than once."""
+    return cut_repeats(docs, min_words=51)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -202,20 +202,26 @@ def union_of_spans(firsts: list[int], stops: list[int]) -> list[tuple[int, int]]
     return spans
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text",
+                   min_words: int | None = None) -> DataFrame:
     """``docs`` with the columns ``_kept`` (binary) and ``_spans`` (array of first and stop byte) at the end.
 
     A byte goes if it lies in a string of ``length`` bytes that also starts
     elsewhere in any text, its own included. All copies go, overlaps count, and
     strings never cross texts. ``_kept`` holds the remaining UTF-8 bytes. Null
     texts count as empty. A row that is repeated as a whole is a copy of itself.
+
+    With ``min_words``, repeated strings of so many words go too, however short
+    the words are. Parts of words at either end count as words.
     """
+    # So many words have at least one byte each and one between them.
+    shortest = length if min_words is None else min(length, 2 * min_words - 1)
     text = F.coalesce(F.col(text_col), F.lit(""))
     keyed = docs.select(F.struct("*").alias("row"), text.alias("text"),
                         F.xxhash64(F.col(id_col).cast("string"), text).alias("key"))
-    table = phrase_table(keyed, length)
+    table = phrase_table(keyed, shortest)
     spans = table.where("repeated").select("key", "first", "last").unionByName(
-        dictionary_repeats(keyed.select("key", "text"), table, length))
+        dictionary_repeats(keyed.select("key", "text"), table, shortest))
     spans = spans.groupBy("key").agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
     joined = keyed.join(spans.hint("shuffle_hash"), "key", "left").select("row", "text", "first", "last")
 
@@ -223,7 +229,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
         for batch, group in groups_of_texts(batches):
             kept, found = [], []
             for whole, first, last in zip(group, batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                found.append(union_of_spans(first or [], [x + length for x in last or []]))
+                # Neighbouring windows make up one repeated string; strings that only touch are measured one by one.
+                strings = [(a, b + shortest - 1) for a, b in union_of_spans(first or [], [x + 1 for x in last or []])]
+                strings = [(a, b) for a, b in strings if b - a >= length or len(whole[a:b].split()) >= min_words]
+                found.append(union_of_spans([a for a, _ in strings], [b for _, b in strings]))
                 edges = [0, *(x for span in found[-1] for x in span), len(whole)]
                 kept.append(b"".join(whole[a:b] for a, b in zip(edges[::2], edges[1::2])))
             spans = pa.array([[{"first": a, "stop": b} for a, b in x] for x in found],
@@ -234,12 +243,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     return joined.mapInArrow(run, schema).select("row.*", "_kept", "_spans")
 
 
-def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def cut_repeats(docs: DataFrame, length: int = LENGTH, min_words: int | None = None) -> DataFrame:
     """``docs`` with ``text``, and ``n_chars`` where there is one, as :func:`remove_repeats` leaves them.
 
     A character that a cut goes through is removed as a whole.
     """
-    cut = remove_repeats(docs, length)
+    cut = remove_repeats(docs, length, min_words=min_words)
     rest = F.replace(F.make_valid_utf8(F.col("_kept").cast("string")), F.lit("\ufffd"), F.lit(""))
     touched = F.size("_spans") > 0
     changed = {"text": F.when(touched, rest).otherwise(F.col("text"))}

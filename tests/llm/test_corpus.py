@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quarry.llm import bpe, exact_dedup, licenses, packing, repeated_passages, repetition, shingle_join
 from quarry.llm import quality_classifier, toxicity
 
@@ -142,6 +143,21 @@ def test_repeats(docs, texts, length):
         assert len(found[i]._spans) == np.sum(np.diff(np.append(0, gone.astype(int))) == 1)
 
 
+def test_corpus_keeps_no_repeated_passage_of_over_50_words(spark):
+    def made_up(name: str, n: int) -> str:
+        return " ".join(f"{name}{i}" for i in range(n))
+
+    passage, tiny, short, long_words = made_up("p", 51), " ".join("abcdefghijklmnopq" * 3), made_up("short", 40), "x" * 410
+    rows = [(i, f"{made_up(f'own{i}', 30)} {repeat} {made_up(f'end{i}', 30)}")
+            for i, repeat in enumerate([passage, tiny, short, long_words] * 2)]
+    assert len(passage) < 400
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    left = {i: r.text for i, r in by_id(corpus_pipeline.without_repeats(spark, docs, "")).items()}
+    for i, repeat in enumerate([passage, tiny, short, long_words] * 2):
+        assert (repeat in left[i]) == (repeat == short)
+        assert left[i].startswith(f"own{i}0 ") and left[i].endswith(f" end{i}29")
+
+
 def test_encoding_and_packing(docs, texts, vocabulary):
     tokenizer = Tokenizer.from_str(vocabulary)
     expected = {i: tokenizer.encode(t or "", add_special_tokens=False).ids for i, t in texts.items()}
