@@ -49,6 +49,11 @@ NOTICES = (
                          "compliance with the license", "apache license version 2"),
     Template("gpl-3", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
     Template("gpl-2", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
+    # The usual header of source files names the version after the publisher.
+    *(Template(f"gpl-{version}", f"under the terms of the {header} {version} of the license", f"{header} {version}")
+      for version in (2, 3) for header in (
+          "gnu general public license as published by the free software foundation either version",
+          "gnu general public license as published by the free software foundation version")),
     Template("lgpl", "licensed under the gnu lesser general public license", "gnu lesser general public license"),
     Template("agpl-3", "licensed under the gnu affero general public license", "gnu affero general public license"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted",

@@ -214,6 +214,20 @@ def test_licenses(docs, texts):
     assert names[""][1:] == (0, 0, None, None, "", "", 0.0)
 
 
+def test_headers_of_source_files_name_their_licence(spark):
+    header = """
+ * This program is free software{0} you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation{1}version {2} of the License{3}
+ """
+    later = ", or\n * (at your option) any later version."
+    rows = [(2, header.format(";", "; either ", 2, later)), (3, header.format(":", ", either ", 3, later)),
+            (12, header.format(";", "; ", 2, ".")), (13, header.format(":", ", ", 3, "."))]
+    found = by_id(licenses.scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    assert {i: r.labels for i, r in found.items()} == {2: "gpl-2", 3: "gpl-3", 12: "gpl-2", 13: "gpl-3"}
+    assert all(r.score == 1 and r.base_labels == "" for r in found.values())
+
+
 @pytest.mark.parametrize("module, label", [(toxicity, "toxic"), (quality_classifier, "quality")])
 def test_classifiers_on_held_out_texts(spark, module, label):
     draw = random.Random(1)
