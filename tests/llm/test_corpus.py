@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 import zlib
+from bisect import bisect_left
 from collections import Counter
 
 import numpy as np
@@ -203,6 +204,9 @@ def test_repetition(docs, texts):
         assert found[i][1:7] == (len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", text or "")),
                                  len(lines) - len(set(lines)), repeats[3], repeats[8])
         assert (found[i].longest_repeat > 0) == (repeats[8] > 0)
+        unique = bisect_left(range(8, len(w) + 1), True, key=lambda n: (
+            len({tuple(w[k:k + n]) for k in range(len(w) - n + 1)}) == len(w) - n + 1))
+        assert found[i].longest_repeat == (unique and unique + 7)
 
 
 def test_licenses(docs, texts):
