@@ -29,7 +29,7 @@ from quarry.session import read_table, work_dir
 
 SEQUENCE_TOKENS = 1024
 WINDOW_SEQUENCES = 64
-#: This many of the largest sources have a queue each; all others share one more.
+#: This many sources have a queue each, those with a target first, then the largest; all others share one more.
 MAX_QUEUES = 1000
 
 
@@ -125,7 +125,9 @@ def pack(docs: DataFrame, vocabulary: str, targets: Mapping[str, float] | None =
     tokens = token_table(docs, vocabulary, end_id, id_col, text_col, source_col)
     sums = tokens.groupBy("part", "source").agg(F.sum("n").alias("n"))
     totals = sums.groupBy("source").agg(F.sum("n").alias("n"))
-    largest = totals.orderBy(F.desc("n"), "source").limit(max_queues).collect()  # at most max_queues rows
+    # Every source with a target has a queue of its own, however small it is.
+    ranked = totals.orderBy(F.desc(F.col("source").isin(list(targets or ()))), F.desc("n"), "source")
+    largest = ranked.limit(max(max_queues, len(targets or ()))).collect()  # at most so many rows
     everything = totals.agg(F.sum("n")).first()[0] or 0
     sizes = np.array([*(row.n for row in largest), everything - sum(row.n for row in largest)], np.int64)
     names = [row.source for row in largest]
@@ -138,7 +140,7 @@ def pack(docs: DataFrame, vocabulary: str, targets: Mapping[str, float] | None =
     spark = docs.sparkSession
     queues = spark.createDataFrame([(s, i) for i, s in enumerate(names)], "source string, queue int")
     earlier = Window.partitionBy("queue").orderBy("part", "source").rowsBetween(Window.unboundedPreceding, -1)
-    # One row for each part and source; the queue table has at most max_queues rows.
+    # One row for each part and source; the queue table has one for each queue.
     bases = (
         sums.join(F.broadcast(queues), "source", "left")
         .withColumn("queue", F.coalesce("queue", F.lit(len(names))))

@@ -177,6 +177,19 @@ def test_encoding_and_packing(docs, texts, vocabulary):
             assert np.frombuffer(b"".join(p.ids for p in own), "<u4").tolist() == [*ids, 0]
 
 
+def test_small_sources_keep_their_targets(spark, vocabulary):
+    sources = ["large"] * 60 + ["middle"] * 40 + ["small"] * 20
+    rows = [(i, "one two three four", source) for i, source in enumerate(sources)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    for most in (1, 2):
+        pieces = packing.pack(docs, vocabulary, {"small": 3.0, "large": 1.0}, sequence_tokens=16, window_sequences=4,
+                              max_queues=most)
+        first = Counter()
+        for piece in pieces.where("sequence_id < 4").collect():
+            first[piece.source] += piece.length
+        assert abs(first["small"] - 3 * first["large"]) <= 3
+
+
 def test_small_chunks_give_the_same_ids(texts, vocabulary):
     encoder = bpe.ChunkEncoder(bpe.ByteBpe(vocabulary), limit=5, hash_bytes=4, chunk_bytes=8)
     for text in texts.values():
