@@ -12,4 +12,7 @@ job that applies it to the ``documents`` table of a data folder:
 * ``bpe``                 token ids of texts and texts of token ids
 * ``packing``             training sequences with a fixed mixture of sources
 * ``token_files``         document lengths in flat token files
+* ``main_text``           the article of a web page, without menus, adverts and comments
+* ``hard_negatives``      near vectors with another label, for contrastive training
+* ``source_divergence``   which words set the sources of a language apart
 """
