@@ -32,7 +32,7 @@ RUN_TERMS = 250_000
 #: A task holds at most so many different terms, or counts, before it passes them on.
 HELD = 500_000
 #: Cells of the matrix (sources by terms) that one task compares.
-MATRIX_CELLS = 4_000_000
+MATRIX_CELLS = 250_000
 SHARE = 1_000_000_000
 SMOOTHING = 5
 
