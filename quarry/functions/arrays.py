@@ -30,6 +30,21 @@ def reversed_strings(arr: Column) -> Column:
     return F.transform(arr, lambda s: F.reverse(s))
 
 
+def without(arr: Column, value: str) -> Column:
+    """The elements other than ``value``; null elements stay."""
+    return F.filter(arr, lambda x: x.isNull() | (x != value))
+
+
+def appended(arr: Column, value: str) -> Column:
+    """The array with ``value`` after its last element (null stays null)."""
+    return F.array_append(arr, F.lit(value))
+
+
+def total_length(arr: Column) -> Column:
+    """The number of characters of all elements together; null elements have none."""
+    return F.aggregate(arr, F.lit(0), lambda total, x: total + F.coalesce(F.char_length(x), F.lit(0)))
+
+
 def other_of_pair(a: Column, b: Column, item: Column) -> Column:
     """The member of the pair (a, b) that is not ``item``."""
     return F.when(a == item, b).otherwise(a)

@@ -172,5 +172,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         if state == seen:
             break
         seen = state
+    else:
+        raise RuntimeError(f"components still change after {max_rounds} rounds")
     roots = stars.select(F.col("dst").alias("id"), F.col("dst").alias("component")).distinct()
     return stars.select(F.col("src").alias("id"), F.col("dst").alias("component")).unionByName(roots)

@@ -7,6 +7,9 @@ over those two numbers, inside the same query. Elastic net uses Spark ML.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
@@ -42,6 +45,60 @@ def gradient_descent_weight(points: DataFrame, x: str = "x", label: str = "label
     )
 
 
+@dataclass(frozen=True)
+class ScaledLinearModel:
+    """A linear model over features and a label that were each scaled to mean 0 and deviation 1."""
+
+    features: list[str]
+    means: list[float]
+    deviations: list[float]
+    weights: list[float]
+    rounds: int
+    label_mean: float
+    label_deviation: float
+
+    def predict(self) -> Column:
+        """The prediction for a row with the model's features, in units of the label."""
+        scaled = [F.lit(w / d) * (F.col(f) - F.lit(m)) if d else F.lit(0.0)
+                  for f, m, d, w in zip(self.features, self.means, self.deviations, self.weights)]
+        return F.lit(self.label_mean) + F.lit(self.label_deviation) * sum(scaled, F.lit(0.0))
+
+
+def fit_scaled_gradient_descent(points: DataFrame, features: list[str], label: str, iterations: int = 100,
+                                step: float = 1.0, l2: float = 0.01, tol: float = 0.001) -> ScaledLinearModel | None:
+    """L2-penalized least squares over several features by the rounds of :func:`gradient_descent_weight`.
+
+    Features and label are scaled first; one without deviation counts as 0. The
+    rounds need only means of products. Spark computes those in one aggregate,
+    whose size depends on the number of features alone. Rows must have no nulls;
+    without rows there is no model (None).
+    """
+    columns = [*features, label]
+    pairs = [(i, j) for i in range(len(features)) for j in range(i, len(columns))]
+    found = points.agg(
+        F.count(F.lit(1)), *(F.avg(c) for c in columns), *(F.stddev_pop(c) for c in columns),
+        *(F.covar_pop(columns[i], columns[j]) for i, j in pairs),
+    ).first()
+    if not found[0]:
+        return None
+    means, deviations = np.array(found[1:1 + len(columns)]), np.array(found[1 + len(columns):1 + 2 * len(columns)])
+    products = np.zeros((len(features), len(columns)))
+    for (i, j), covariance in zip(pairs, found[1 + 2 * len(columns):]):
+        if deviations[i] and deviations[j]:
+            products[i, j] = covariance / (deviations[i] * deviations[j])
+            if j < len(features):
+                products[j, i] = products[i, j]
+    weights, rounds = np.zeros(len(features)), 0
+    for rounds in range(1, iterations + 1):
+        eta = step / np.sqrt(rounds)
+        new = weights * (1 - eta * l2) - eta * (products[:, :-1] @ weights - products[:, -1])
+        change, weights = np.linalg.norm(new - weights), new
+        if rounds >= 2 and change < tol * max(np.linalg.norm(new), 1.0):
+            break
+    return ScaledLinearModel(features, means[:-1].tolist(), deviations[:-1].tolist(), weights.tolist(), rounds,
+                             float(means[-1]), float(deviations[-1]))
+
+
 def with_features(points: DataFrame, features: list[str]) -> DataFrame:
     return VectorAssembler(inputCols=features, outputCol="features").transform(points)
 

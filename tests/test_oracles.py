@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import books, expenses, hashtags, heroes, models, people, purchases, ratings, similarity, streams, weather, weblog
+from quarry.plans import (
+    books, chapters, current_ratings, customers, expenses, hashtags, hero_groups, heroes, models, people, purchases, ratings,
+    requests, similarity, streams, titles, travel_peaks, weather, weblog,
+)
 from tests.compare import assert_same_bag, duck_over, duck_rows, spark_rows
 from tests.conftest import data_dir
 
@@ -76,8 +79,19 @@ CASES = [
     (models.elastic_net_model, models.ELASTIC_NET_MODEL_SQL),
     (models.elastic_net_predictions, models.ELASTIC_NET_PREDICTIONS_SQL),
     (streams.stream_hashtags, streams.STREAM_HASHTAGS_SQL),
+    (requests.access_log_parsed, requests.ACCESS_LOG_PARSED_SQL),
+    (requests.client_sessions, requests.CLIENT_SESSIONS_SQL),
+    (titles.genre_list_edits, titles.GENRE_LIST_EDITS_SQL),
+    (chapters.chapter_keywords, chapters.CHAPTER_KEYWORDS_SQL),
+    (customers.customer_retention, customers.CUSTOMER_RETENTION_SQL),
+    (current_ratings.current_ratings, current_ratings.CURRENT_RATINGS_SQL),
+    (current_ratings.best_titles_by_genre, current_ratings.BEST_TITLES_BY_GENRE_SQL),
+    (hero_groups.hero_partner_closeness, hero_groups.HERO_PARTNER_CLOSENESS_SQL),
 ]
 
+# Jobs whose steps are the caller's own Python functions.
+FUNCTION_CASES = [(travel_peaks.agency_travel_peaks, travel_peaks.AGENCY_TRAVEL_PEAKS_SQL)]
+
 # Window outputs hold about 300 rows per tag occurrence; they are compared on
 # the smallest folder to keep the row-by-row comparison quick.
 WINDOW_CASES = [
@@ -96,7 +110,7 @@ def _duck(folder):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("job,sql", CASES + FUNCTION_CASES, ids=[c[0].__name__ for c in CASES + FUNCTION_CASES])
 def test_job_matches_expected_sql(spark, folder, job, sql):
     got = job(spark, data_dir(folder))
     names, expected = duck_rows(_duck(folder), sql)
