@@ -1,12 +1,23 @@
-"""Explicit-feedback matrix factorization with Spark ML's ALS."""
+"""Explicit-feedback matrix factorization with Spark ML's ALS, for 64-bit ids.
+
+Spark ML takes ids of 32 bits. So users and items are numbered from 1 by their
+id first, and a fitted model keeps both numberings to give back the ids.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import checkpoint_root
+from quarry.operators.positions import with_global_position
+from quarry.session import checkpoint_root, reliable_checkpoint
+
+#: A block of users or items gets about so many ratings; there are never fewer blocks than MIN_BLOCKS.
+RATINGS_PER_BLOCK = 10_000_000
+MIN_BLOCKS = 10
 
 
 def training_rows(ratings: DataFrame) -> DataFrame:
@@ -14,36 +25,91 @@ def training_rows(ratings: DataFrame) -> DataFrame:
     return ratings.where(F.col("rating").isNotNull()).select("user_id", "item_id", "rating")
 
 
-def train_als(ratings: DataFrame, rank: int = 8, iterations: int = 20, reg: float = 0.01,
-              seed: int = 42) -> ALSModel:
-    """Fit user and item factors; ids must fit in 32-bit integers.
+@dataclass(frozen=True)
+class Numbers:
+    """``users`` (user_id, user) and ``items`` (item_id, item): each id with its number."""
+
+    users: DataFrame
+    items: DataFrame
+
+    @staticmethod
+    def of(ratings: DataFrame) -> Numbers:
+        """Numbers for all users and items of the ratings."""
+        def numbered(kind: str) -> DataFrame:
+            ids = ratings.select(f"{kind}_id").where(f"{kind}_id is not null").distinct()
+            positions = with_global_position(ids, [F.asc(f"{kind}_id")], name=kind)
+            return reliable_checkpoint(positions.withColumn(kind, F.col(kind).cast("int")))
+
+        return Numbers(numbered("user"), numbered("item"))
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """The rows whose user and item are both known, with their numbers."""
+        return rows.join(self.users, "user_id").join(self.items, "item_id")
+
+
+@dataclass(frozen=True)
+class Factorization:
+    """A fitted model with the numbers of its users and items."""
+
+    model: ALSModel
+    numbers: Numbers
 
-    The penalty defaults to 0.01, not Spark ML's 0.1. ALS checkpoints its
-    factor lineage to the shared checkpoint folder every 10 rounds.
+    def score(self, rows: DataFrame) -> DataFrame:
+        """The rows (user_id, item_id) of known users and items with their ``prediction``."""
+        return self.model.transform(self.numbers.attach(rows)).drop("user", "item")
+
+    def ranked(self, found: DataFrame) -> DataFrame:
+        """(user_id, item_id, score, rank) from Spark ML's lists for each user."""
+        rows = found.select("user", F.posexplode("recommendations").alias("_pos", "_rec")).select(
+            "user", F.col("_rec.item").alias("item"), F.col("_rec.rating").cast("double").alias("score"),
+            (F.col("_pos") + 1).cast("int").alias("rank"))
+        return rows.join(self.numbers.users, "user").join(self.numbers.items, "item").select("user_id", "item_id", "score", "rank")
+
+    def save(self, path: str) -> None:
+        """Writes the model and its numbers to a new folder."""
+        self.model.save(f"{path}/model")
+        self.numbers.users.write.parquet(f"{path}/users")
+        self.numbers.items.write.parquet(f"{path}/items")
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> Factorization:
+        return Factorization(ALSModel.load(f"{path}/model"),
+                             Numbers(spark.read.parquet(f"{path}/users"), spark.read.parquet(f"{path}/items")))
+
+
+def train_als(ratings: DataFrame, rank: int = 8, iterations: int = 20, reg: float = 0.01, seed: int = 42,
+              numbers: Numbers | None = None) -> Factorization:
+    """Fit user and item factors.
+
+    The penalty defaults to 0.01, not Spark ML's 0.1. The number of blocks grows
+    with the ratings. ALS checkpoints its factor lineage to the shared checkpoint
+    folder every 10 rounds. ``numbers`` saves numbering the same ids again when
+    several models are trained.
     """
     checkpoint_root(ratings.sparkSession)
+    rows = training_rows(ratings)
+    numbers = numbers or Numbers.of(rows)
     als = ALS(
         rank=rank,
         maxIter=iterations,
         regParam=reg,
-        userCol="user_id",
-        itemCol="item_id",
+        userCol="user",
+        itemCol="item",
         ratingCol="rating",
         implicitPrefs=False,
         seed=seed,
         coldStartStrategy="drop",
-    )
-    return als.fit(training_rows(ratings))
+    ).setNumBlocks(max(MIN_BLOCKS, -(-rows.count() // RATINGS_PER_BLOCK)))
+    return Factorization(als.fit(numbers.attach(rows).select("user", "item", "rating")), numbers)
 
 
-def fit_report(model: ALSModel, ratings: DataFrame) -> DataFrame:
+def fit_report(fitted: Factorization, ratings: DataFrame) -> DataFrame:
     """(n_users, n_items, train_rmse, baseline_rmse) over the training rows.
 
     The baseline predicts every rating by the global mean, so its error is
     the population standard deviation of the ratings.
     """
-    scored = model.transform(training_rows(ratings))
-    return scored.agg(
+    return fitted.score(training_rows(ratings)).agg(
         F.count_distinct("user_id").cast("bigint").alias("n_users"),
         F.count_distinct("item_id").cast("bigint").alias("n_items"),
         F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).alias("train_rmse"),
@@ -51,23 +117,11 @@ def fit_report(model: ALSModel, ratings: DataFrame) -> DataFrame:
     )
 
 
-def _ranked(recs: DataFrame) -> DataFrame:
-    return recs.select(
-        F.col("user_id").cast("bigint").alias("user_id"),
-        F.posexplode("recommendations").alias("_pos", "_rec"),
-    ).select(
-        "user_id",
-        F.col("_rec.item_id").cast("bigint").alias("item_id"),
-        F.col("_rec.rating").cast("double").alias("score"),
-        (F.col("_pos") + 1).cast("int").alias("rank"),
-    )
-
-
-def recommend_all(model: ALSModel, k: int = 10) -> DataFrame:
+def recommend_all(fitted: Factorization, k: int = 10) -> DataFrame:
     """(user_id, item_id, score, rank): top ``k`` items per user, rated ones allowed."""
-    return _ranked(model.recommendForAllUsers(k))
+    return fitted.ranked(fitted.model.recommendForAllUsers(k))
 
 
-def recommend_for(model: ALSModel, users: DataFrame, k: int = 10) -> DataFrame:
+def recommend_for(fitted: Factorization, users: DataFrame, k: int = 10) -> DataFrame:
     """(user_id, item_id, score, rank) for the users in ``users`` (column user_id)."""
-    return _ranked(model.recommendForUserSubset(users, k))
+    return fitted.ranked(fitted.model.recommendForUserSubset(fitted.numbers.users.join(users, "user_id", "left_semi"), k))
