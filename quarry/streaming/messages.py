@@ -168,6 +168,20 @@ def run_ingest(spark: SparkSession, source: str, output: str, checkpoint: str, g
     return _start(writer.outputMode("append"), trigger)
 
 
+def run_unique_ingest(spark: SparkSession, source: str, output: str, checkpoint: str, glob: str | None = None,
+                      trigger: str | None = None, lateness: int = 3600, files_per_trigger: int | None = None) -> StreamingQuery:
+    """Append each message of ``source`` once to the Parquet table ``output``, however often it is delivered.
+
+    Messages and their copies arrive at most ``lateness`` seconds after they
+    were posted. So an id is forgotten once the latest post is that much later,
+    which bounds the state. One more second keeps a message that comes at the
+    last moment.
+    """
+    stream = message_stream(spark, source, glob, files_per_trigger).withWatermark("posted_at", f"{lateness + 1} seconds")
+    writer = stream.dropDuplicatesWithinWatermark(["msg_id"]).writeStream.format("parquet").option("path", output)
+    return _start(writer.option("checkpointLocation", checkpoint).outputMode("append"), trigger)
+
+
 def run_tag_extraction(spark: SparkSession, source: str, output: str, checkpoint: str, glob: str | None = None,
                        trigger: str | None = None) -> StreamingQuery:
     """Write (ts, tag) occurrences of the message stream to the Parquet table ``output``."""
