@@ -53,7 +53,8 @@ class ByteBpe:
     """Encodes and decodes as the tokenizers library does with the given vocabulary.
 
     Texts go to tiktoken, which makes the same ids from the same merges in a
-    quarter of the time; those that hold an added token's name go to tokenizers.
+    quarter of the time; those that hold an added token's name go to tokenizers,
+    and so do those with so long a run of white space that tiktoken gives up.
     """
 
     def __init__(self, vocabulary: str):
@@ -71,9 +72,12 @@ class ByteBpe:
         self.fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> np.ndarray:
-        if any(token in text for token in self.added):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-        return self.fast.encode_to_numpy(text).astype("<u4") if text else np.zeros(0, "<u4")
+        if not any(token in text for token in self.added):
+            try:
+                return self.fast.encode_to_numpy(text).astype("<u4") if text else np.zeros(0, "<u4")
+            except ValueError:  # its pattern ran out of stack
+                pass
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")

@@ -202,8 +202,18 @@ def union_of_spans(firsts: list[int], stops: list[int]) -> list[tuple[int, int]]
     return spans
 
 
+def joined_parts(parts: list[bytes]) -> bytes:
+    """The parts in a row, with a space between two that would otherwise join their words."""
+    out: list[bytes] = []
+    for part in filter(None, parts):
+        if out and not out[-1][-1:].isspace() and not part[:1].isspace():
+            out.append(b" ")
+        out.append(part)
+    return b"".join(out)
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text",
-                   min_words: int | None = None) -> DataFrame:
+                   min_words: int | None = None, part_words: bool = False) -> DataFrame:
     """``docs`` with the columns ``_kept`` (binary) and ``_spans`` (array of first and stop byte) at the end.
 
     A byte goes if it lies in a string of ``length`` bytes that also starts
@@ -212,7 +222,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     texts count as empty. A row that is repeated as a whole is a copy of itself.
 
     With ``min_words``, repeated strings of so many words go too, however short
-    the words are. Parts of words at either end count as words.
+    the words are. Parts of words at either end count as words. With
+    ``part_words`` a space takes the place of a string between two words.
     """
     # So many words have at least one byte each and one between them.
     shortest = length if min_words is None else min(length, 2 * min_words - 1)
@@ -234,7 +245,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
                 strings = [(a, b) for a, b in strings if b - a >= length or len(whole[a:b].split()) >= min_words]
                 found.append(union_of_spans([a for a, _ in strings], [b for _, b in strings]))
                 edges = [0, *(x for span in found[-1] for x in span), len(whole)]
-                kept.append(b"".join(whole[a:b] for a, b in zip(edges[::2], edges[1::2])))
+                rest = [whole[a:b] for a, b in zip(edges[::2], edges[1::2])]
+                kept.append(joined_parts(rest) if part_words else b"".join(rest))
             spans = pa.array([[{"first": a, "stop": b} for a, b in x] for x in found],
                              pa.list_(pa.struct([("first", pa.int64()), ("stop", pa.int64())])))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary()), spans], names=["row", "_kept", "_spans"])
@@ -246,16 +258,19 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
 def cut_repeats(docs: DataFrame, length: int = LENGTH, min_words: int | None = None) -> DataFrame:
     """``docs`` with ``text``, and ``n_chars`` where there is one, as :func:`remove_repeats` leaves them.
 
-    A character that a cut goes through is removed as a whole.
+    A character that a cut goes through is removed as a whole. Where a cut would
+    join two words, a space parts them.
     """
-    cut = remove_repeats(docs, length, min_words=min_words)
+    # Columns of the documents stay in a struct, whatever their names.
+    rows = docs.select(F.struct("*").alias("document"), "doc_id", "text")
+    cut = remove_repeats(rows, length, min_words=min_words, part_words=True)
     rest = F.replace(F.make_valid_utf8(F.col("_kept").cast("string")), F.lit("\ufffd"), F.lit(""))
     touched = F.size("_spans") > 0
-    changed = {"text": F.when(touched, rest).otherwise(F.col("text"))}
+    changed = {"text": F.when(touched, rest).otherwise(F.col("document.text"))}
     if "n_chars" in docs.columns:
         length_type = docs.schema["n_chars"].dataType
-        changed["n_chars"] = F.when(touched, F.char_length(rest).cast(length_type)).otherwise(F.col("n_chars"))
-    return cut.withColumns(changed).select(*docs.columns)
+        changed["n_chars"] = F.when(touched, F.char_length(rest).cast(length_type)).otherwise(F.col("document.n_chars"))
+    return cut.select(*(changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.filters import look_up
+from quarry.llm.tables import written
 from quarry.llm.texts import WordHashes, groups_of_texts, ids_and_texts, map_texts, mixed, word_ngrams
 from quarry.operators.graph import connected_components
 from quarry.session import read_table, reliable_checkpoint
@@ -222,13 +223,15 @@ def candidates_in_order(keys: np.ndarray, ids: np.ndarray, sizes: np.ndarray, sk
     return tuple(map(np.concatenate, zip(*pairs))) if pairs else (ids[:0], ids[:0])
 
 
-def block_pairs(rows: DataFrame, group: str, weight: Column, most: int) -> DataFrame:
+def block_pairs(rows: DataFrame, sized: DataFrame, group: str, weight: Column, most: int) -> DataFrame:
     """``rows`` once for each pair of blocks they are needed in, with the columns ``left`` and ``right``.
 
-    A group is dealt into blocks of about ``most`` by weight; all its pairs meet in some pair of blocks.
+    A group is dealt into blocks of about ``most`` by the weights of its rows in ``sized``; all its pairs meet in some
+    pair of blocks. Weights are summed before the shuffle, and only the sums of groups with several blocks are joined back.
     """
-    blocks = F.greatest(F.lit(1), F.ceil(F.sum(weight).over(Window.partitionBy(group)) / most)).cast("int")
-    dealt = rows.withColumn("_blocks", blocks).withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("_blocks")).cast("int"))
+    large = sized.groupBy(group).agg(F.ceil(F.sum(weight) / most).cast("int").alias("_blocks")).where("_blocks > 1")
+    dealt = rows.join(large, group, "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("_blocks")).cast("int"))
     dealt = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
     return dealt.select("*", F.least("block", "_other").alias("left"), F.greatest("block", "_other").alias("right")).drop(
         "_blocks", "_other")
@@ -238,7 +241,8 @@ def possible_links(keys: DataFrame, sets: DataFrame, similarity: int) -> DataFra
     """(src, dst): sets of the table (key, set_id) that share a key and may be similar by their sketches."""
     every = Window.partitionBy("key")
     shared = keys.withColumn("_more", F.min("set_id").over(every) < F.max("set_id").over(every)).where("_more").drop("_more").distinct()
-    rows = block_pairs(shared, "key", F.lit(1), BLOCK_SETS).join(sets, "set_id").select(
+    shared = written(shared, "shared-keys")  # a small part of all keys
+    rows = block_pairs(shared, shared, "key", F.lit(1), BLOCK_SETS).join(sets, "set_id").select(
         F.xxhash64("key", "left", "right").alias("key"), "set_id", "n_shingles", "sketch")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -285,7 +289,7 @@ def verified_links(texts: DataFrame, clusters: DataFrame, words: int, similarity
                          "dst": pa.array([ids[j] for _, j in found], pa.int64())})
 
     sets = rows.mapInArrow(with_shingles, "set_id bigint, text binary, cluster bigint, n_shingles bigint")
-    return block_pairs(sets, "cluster", F.col("n_shingles"), block_shingles).groupBy("cluster", "left", "right").applyInArrow(
+    return block_pairs(sets, clusters, "cluster", F.col("n_shingles"), block_shingles).groupBy("cluster", "left", "right").applyInArrow(
         compare, "src bigint, dst bigint")
 
 
@@ -326,10 +330,10 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     firsts = reliable_checkpoint(sets.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")))
     keys = texts.mapInArrow(index, "key bigint, set_id bigint")
-    tied = connected_components(possible_links(keys, firsts.drop("doc_id"), similarity))
+    tied = connected_components(written(possible_links(keys, firsts.drop("doc_id"), similarity), "candidates"))
     firsts = firsts.drop("sketch")
     clusters = reliable_checkpoint(firsts.join(tied.select(F.col("id").alias("set_id"), F.col("component").alias("cluster")), "set_id"))
-    found = verified_links(texts, clusters, words, similarity, block_shingles)
+    found = written(verified_links(texts, clusters, words, similarity, block_shingles), "links")
     joined = firsts.join(connected_components(found).withColumnRenamed("id", "set_id"), "set_id", "left")
     joined = joined.withColumn("component", F.coalesce("component", "set_id"))
     smallest = joined.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -344,8 +348,11 @@ def keep_one_of_near_copies(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one row of each group of near copies, the one with the smallest id, and all its columns."""
     rows = docs.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("_id"), "text", F.struct("*").alias("_row"))
     groups = near_copies(rows, id_col="_id", **options)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_id"))
-    return rows.join(first, "_id", "left_semi").select("_row.*")
+    first = reliable_checkpoint(groups.where("doc_id <=> component_id").groupBy(F.col("doc_id").alias("_id")).agg(
+        F.count(F.lit(1)).alias("_n")))
+    once = rows.join(first.where("_n = 1"), "_id", "left_semi")
+    again = rows.join(first.where("_n > 1"), "_id", "left_semi").dropDuplicates(["_id"])  # rows that are repeated as a whole
+    return once.unionByName(again).select("_row.*")
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
