@@ -1,7 +1,7 @@
 """Explicit-feedback matrix factorization with Spark ML's ALS, for 64-bit ids.
 
-Spark ML takes ids of 32 bits. So users and items are numbered from 1 by their
-id first, and a fitted model keeps both numberings to give back the ids.
+Spark ML takes ids of 32 bits. So users and items are numbered in order of their
+ids first, and a fitted model keeps the numbers to give back the ids.
 """
 
 from __future__ import annotations
@@ -34,13 +34,14 @@ class Numbers:
 
     @staticmethod
     def of(ratings: DataFrame) -> Numbers:
-        """Numbers for all users and items of the ratings."""
-        def numbered(kind: str) -> DataFrame:
-            ids = ratings.select(f"{kind}_id").where(f"{kind}_id is not null").distinct()
-            positions = with_global_position(ids, [F.asc(f"{kind}_id")], name=kind)
-            return reliable_checkpoint(positions.withColumn(kind, F.col(kind).cast("int")))
-
-        return Numbers(numbered("user"), numbered("item"))
+        """Numbers for all users and items of the ratings, from one sort of both."""
+        kinds = F.array(F.struct(F.lit(0).alias("kind"), F.col("user_id").alias("id")),
+                        F.struct(F.lit(1).alias("kind"), F.col("item_id").alias("id")))
+        ids = ratings.select(F.inline(kinds)).where("id is not null").distinct()
+        positions = with_global_position(ids, [F.asc("kind"), F.asc("id")], name="number")
+        numbers = reliable_checkpoint(positions.withColumn("number", F.col("number").cast("int")))
+        return Numbers(*(numbers.where(F.col("kind") == kind).select(F.col("id").alias(f"{name}_id"), F.col("number").alias(name))
+                         for kind, name in enumerate(["user", "item"])))
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """The rows whose user and item are both known, with their numbers."""

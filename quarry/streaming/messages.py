@@ -7,29 +7,35 @@ left off. Sinks are exactly once: the file sink keeps its own commit log, and
 replayed after a failure replaces its earlier output instead of adding to it.
 
 Window counts use event time (``posted_at``) with half-open windows and a
-watermark that bounds the state, which holds per-second panes rather than
-window copies (see ``quarry.streaming.panes``). A window is final once the
-watermark passes its end; at the end of a bounded replay the windows still
-open are finished by ``flush_open_windows``, which reads only the messages of
-the last window length before the final cut-off.
+watermark that bounds the state, which holds counts per second rather than
+window copies (see ``quarry.streaming.panes``). A window is final once all its
+seconds are; at the end of a bounded replay the windows still open are finished
+by ``flush_open_windows``, which reads only the messages of the last window
+length before the final cut-off.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.text import hashtags
-from quarry.streaming.panes import finish_partials, partial_window_counts, rank_partials
+from quarry.session import reliable_checkpoint
+from quarry.streaming.panes import SECOND_SCHEMA, count_seconds, window_counts, window_ranks, window_runs
 
 MESSAGE_SCHEMA = (
     "msg_id bigint, author string, posted_at timestamp, received_at timestamp, lang string, text string"
 )
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# State keys and state partitions of the window jobs. Part of a checkpoint:
-# keep it for restarts; choose more for a new checkpoint of a very busy stream.
-STATE_BUCKETS = 16
+#: Settings that a stateful query records in its checkpoint when it first starts: state lives in RocksDB on each
+#: executor's local disk instead of the JVM heap, and each batch checkpoints its changes rather than a full snapshot.
+STATEFUL_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def message_stream(spark: SparkSession, folder: str, glob: str | None = None,
@@ -107,20 +113,6 @@ def rank_windows(counts: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def stateful_settings(state_partitions: int) -> dict[str, str]:
-    """Settings a stateful query records in its checkpoint when it first starts.
-
-    State lives in RocksDB on each executor's local disk instead of the JVM
-    heap, each batch checkpoints a changelog rather than a full snapshot, and
-    the state is split into ``state_partitions`` partitions.
-    """
-    return {
-        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(state_partitions),
-    }
-
-
 def _start(writer, trigger: str | None, spark: SparkSession | None = None,
            settings: dict[str, str] | None = None) -> StreamingQuery:
     """Start a query; without ``trigger`` run it over what is available and wait.
@@ -190,41 +182,66 @@ def run_tag_extraction(spark: SparkSession, source: str, output: str, checkpoint
     return _start(writer.outputMode("append"), trigger)
 
 
+def closed_window_writer(spark: SparkSession, output: str, carried: str, length: int, finish: Callable[[DataFrame], DataFrame]):
+    """A foreachBatch function over final seconds that writes what ``finish`` makes of the windows they close.
+
+    A window may reach back into earlier batches. So each batch leaves the
+    seconds that open windows still need, with the place up to which windows are
+    closed, in ``<carried>/batch=<id>``, and the next one reads them there. Both
+    folders are replaced when a batch is repeated, so each window is written once.
+    """
+    write, carry = batch_writer(output), batch_writer(carried)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        before = spark.createDataFrame([], SECOND_SCHEMA)
+        if batch_id:
+            before = spark.read.schema(SECOND_SCHEMA).parquet(f"{carried}/batch={batch_id - 1}")
+        seconds = reliable_checkpoint(batch.unionByName(before))
+        # A row without a tag names the last second that was final before.
+        earlier = before.where("tag is null").agg(F.max("second")).first()[0]
+        latest = seconds.agg(F.max("second")).first()[0]
+        if latest is None:
+            carry(seconds, batch_id)
+            return
+        tags, first_open = seconds.where("tag is not null"), latest + 2 - length
+        after = F.lit(earlier + 1 - length) if earlier is not None else F.lit(-2**62)
+        if earlier is None or latest > earlier:
+            write(finish(window_runs(tags, length, after, F.lit(first_open - 1))), batch_id)
+        marker = spark.range(1).select(F.lit(latest).cast("bigint").alias("second"), F.lit(None).cast("string").alias("tag"),
+                                       F.lit(0).cast("bigint").alias("n"))
+        carry(tags.where(F.col("second") >= first_open).unionByName(marker), batch_id)
+
+    return write_batch
+
+
+def _run_windows(spark: SparkSession, source: str, output: str, checkpoint: str, glob: str | None, trigger: str | None,
+                 length: int, lateness: int, files_per_trigger: int | None, finish) -> StreamingQuery:
+    seconds = count_seconds(tag_occurrences(message_stream(spark, source, glob, files_per_trigger)), lateness)
+    write = closed_window_writer(spark, output, f"{checkpoint.rstrip('/')}-seconds", length, finish)
+    writer = seconds.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _start(writer, trigger, spark, STATEFUL_SETTINGS)
+
+
 def run_window_counts(spark: SparkSession, source: str, output: str, checkpoint: str, glob: str | None = None,
                       trigger: str | None = None, length: int = 300, lateness: int = 3600,
-                      buckets: int = STATE_BUCKETS, files_per_trigger: int | None = None) -> StreamingQuery:
+                      files_per_trigger: int | None = None) -> StreamingQuery:
     """Write final (window_start, window_end, tag, n) rows of closed one-second-slide
     windows to ``<output>/batch=<id>``, each window once, in the batch that closes it."""
-    messages = message_stream(spark, source, glob, files_per_trigger)
-    partials = partial_window_counts(tag_occurrences(messages), length, lateness, buckets)
-    write = batch_writer(output)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write(finish_partials(batch, length), batch_id)
-
-    writer = partials.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-    return _start(writer, trigger, spark, stateful_settings(buckets))
+    return _run_windows(spark, source, output, checkpoint, glob, trigger, length, lateness, files_per_trigger,
+                        lambda runs: window_counts(runs, length))
 
 
 def run_trending(spark: SparkSession, source: str, output: str, checkpoint: str, glob: str | None = None,
                  trigger: str | None = "1 second", k: int = 10, length: int = 300, lateness: int = 3600,
-                 buckets: int = STATE_BUCKETS, files_per_trigger: int | None = None) -> StreamingQuery:
+                 files_per_trigger: int | None = None) -> StreamingQuery:
     """Rank the ``k`` commonest tags of every window as soon as it closes.
 
-    Windows close when the watermark passes their end; every tag's count of a
-    window arrives in that same micro-batch, so each batch ranks whole
-    windows. Ranks are written to ``<output>/batch=<id>``, replacing any
-    earlier attempt of the batch.
+    Every tag's count of a window is known in the batch that closes it, so each
+    batch ranks whole windows. Ranks are written to ``<output>/batch=<id>``,
+    replacing any earlier attempt of the batch.
     """
-    messages = message_stream(spark, source, glob, files_per_trigger)
-    partials = partial_window_counts(tag_occurrences(messages), length, lateness, buckets)
-    write = batch_writer(output)
-
-    def rank_batch(batch: DataFrame, batch_id: int) -> None:
-        write(rank_partials(batch, k, length), batch_id)
-
-    writer = partials.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(rank_batch)
-    return _start(writer, trigger, spark, stateful_settings(buckets))
+    return _run_windows(spark, source, output, checkpoint, glob, trigger, length, lateness, files_per_trigger,
+                        lambda runs: window_ranks(runs, length, k))
 
 
 def flush_open_windows(messages: DataFrame, closed_until, length_seconds: int = 300,

@@ -1,170 +1,67 @@
-"""Sliding window counts kept as per-second panes.
-
-A five-minute window that slides every second holds each occurrence 300
-times; keeping state per (window, tag) therefore costs 300 state rows per
-occurrence. Here state holds per-second counts (cells of tag and second) that
-can still reach an unfinished window, at most ``length + lateness`` seconds
-of them. When the watermark passes a window's end, the window's count is the
-sum of the cells inside it; a sweep over the cells' entry and exit points
-yields runs of consecutive windows with equal counts, which the JVM expands.
-
-Cells are spread over ``buckets`` state keys by a hash of (tag, second), so a
-tag that dominates the stream is split over many keys and tasks, and each key
-handles all of its cells with vectorized NumPy in one call per micro-batch.
-Each key emits partial counts; the partial counts of one window all arrive in
-the micro-batch in which the watermark passes the window's end, where
-``finish_partials`` sums them.
+"""Sliding window counts from counts per second.
+
+A five-minute window that slides every second holds each occurrence 300 times.
+So Spark's streaming aggregation counts tags per second only, and windows are
+built from the seconds that are final. A window's count changes only where a
+second enters or leaves it. Between two such places it is the same for a run of
+windows, and only runs are shuffled: they are cut at the borders of stretches of
+time, dealt by stretch, and become single windows in the task that uses them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-PARTIAL_SCHEMA = "first_start_s bigint, last_start_s bigint, tag string, n bigint"
-STATE_SCHEMA = "tags array<string>, panes array<bigint>, counts array<bigint>, emitted bigint"
-# Marks "no window emitted yet" and "no window final yet".
-_NONE = -(2**62)
-_SHIFT = 34  # offsets of up to 2**34 seconds (544 years) fit beside the tag code
+SECOND_SCHEMA = "second bigint, tag string, n bigint"
+#: Windows that start in the same stretch of so many seconds are finished in one task.
+STRETCH = 600
 
 
-def closing_runs(codes: np.ndarray, panes: np.ndarray, counts: np.ndarray, length: int,
-                 after: int, until: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(codes, first, last, n): runs of consecutive window starts s with
-    after < s <= until over which a tag's window [s, s + length) holds the same
-    positive count ``n``. Cells are (code, pane, count).
+def count_seconds(tags: DataFrame, lateness_seconds: int = 3600) -> DataFrame:
+    """(second, tag, n) of a stream of (ts, tag), each second once the watermark has passed it."""
+    counted = tags.withWatermark("ts", f"{lateness_seconds} seconds").groupBy(F.window("ts", "1 second"), "tag").agg(
+        F.count(F.lit(1)).alias("n"))
+    return counted.select(F.unix_seconds("window.start").alias("second"), "tag", "n")
 
-    A window's count only changes where a pane enters it (s = pane - length + 1)
-    or leaves it (s = pane + 1); a sweep over those events gives the runs in
-    time proportional to the cells, not to the windows.
-    """
-    empty = np.empty(0, np.int64)
-    if until <= after or len(panes) == 0:
-        return empty, empty, empty, empty
-    ev_code = np.concatenate([codes, codes])
-    ev_pos = np.concatenate([panes - length + 1, panes + 1])
-    ev_delta = np.concatenate([counts, -counts])
-    base = int(ev_pos.min())
-    keys, inverse = np.unique((ev_code << _SHIFT) | (ev_pos - base), return_inverse=True)
-    delta = np.bincount(inverse, weights=ev_delta).astype(np.int64)
-    code = keys >> _SHIFT
-    pos = (keys & ((1 << _SHIFT) - 1)) + base
-    # Every tag's events sum to zero, so one running sum restarts at 0 per tag.
-    level = np.cumsum(delta)
-    has_next = np.zeros(len(keys), dtype=bool)
-    has_next[:-1] = code[:-1] == code[1:]
-    nxt = np.empty_like(pos)
-    nxt[:-1] = pos[1:]
-    first = np.maximum(pos, after + 1)
-    last = np.minimum(np.where(has_next, nxt - 1, pos), until)
-    keep = has_next & (level > 0) & (first <= last)
-    return code[keep], first[keep], last[keep], level[keep]
-
-
-def _emitter(length: int):
-    def emit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            tags, panes, counts, emitted = state.get
-            frames = [pd.DataFrame({"tag": list(tags), "pane": list(panes), "n": list(counts)})]
-        else:
-            frames, emitted = [], _NONE
-        frames += [b.assign(n=1)[["tag", "pane", "n"]] for b in batches]
-        cells = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=["tag", "pane", "n"])
-        watermark_ms = state.getCurrentWatermarkMs()
-        # A window [s, s + length) is final once s + length <= watermark.
-        until = watermark_ms // 1000 - length if watermark_ms > 0 else _NONE
-        if len(cells):
-            cells = cells.groupby(["tag", "pane"], as_index=False, sort=True)["n"].sum()
-            codes, names = pd.factorize(cells["tag"], sort=True)
-            codes = codes.astype(np.int64)
-            panes_a = cells["pane"].to_numpy(np.int64)
-            counts_a = cells["n"].to_numpy(np.int64)
-            run_codes, run_first, run_last, n = closing_runs(codes, panes_a, counts_a, length, emitted, until)
-        else:
-            names, panes_a = [], np.empty(0, np.int64)
-            run_codes = run_first = run_last = n = np.empty(0, np.int64)
-        if until > emitted:
-            emitted = until
-        live = panes_a > emitted
-        if live.any():
-            kept = cells[live]
-            state.update((kept["tag"].tolist(), kept["pane"].astype("int64").tolist(),
-                          kept["n"].astype("int64").tolist(), int(emitted)))
-            next_start = max(emitted + 1, int(kept["pane"].min()) - length + 1)
-            # Fires once the watermark reaches that window's end.
-            deadline = (next_start + length) * 1000 - 1
-            try:
-                state.setTimeoutTimestamp(max(deadline, watermark_ms))
-            except Exception:
-                state.setTimeoutTimestamp(watermark_ms + 1)
-        else:
-            state.remove()
-        if len(n):
-            yield pd.DataFrame({
-                "first_start_s": run_first,
-                "last_start_s": run_last,
-                "tag": np.asarray(names, dtype=object)[run_codes],
-                "n": n,
-            })
-
-    return emit
-
-
-def partial_window_counts(tags: DataFrame, length_seconds: int = 300, lateness_seconds: int = 3600,
-                          buckets: int = 16) -> DataFrame:
-    """Streaming (first_start_s, last_start_s, tag, n) partial counts of closed
-    windows: every window start in the run holds ``n`` of the key's cells.
-
-    Slide is one second. Expand the runs and sum ``n`` by (window start, tag)
-    within a micro-batch to get each window's count (``finish_partials``). ``buckets`` decides which
-    state key holds a cell, so it must not change for an existing checkpoint.
+
+def window_runs(seconds: DataFrame, length: int, after: Column, until: Column) -> DataFrame:
+    """(tag, first, last, n): runs of window starts s with after < s <= until whose windows hold the tag ``n`` > 0 times.
+
+    A second counts for the windows that start in the ``length`` seconds up to
+    it. One tag's rows are put in order together: at most two for each second.
     """
-    pane = F.floor(F.unix_micros("ts") / F.lit(1_000_000)).cast("bigint")
-    keyed = tags.withWatermark("ts", f"{lateness_seconds} seconds").select(
-        "ts", "tag", pane.alias("pane")
-    ).withColumn("bucket", F.pmod(F.xxhash64("tag", "pane"), F.lit(buckets)))
-    return keyed.select("bucket", "tag", "pane", "ts").groupBy("bucket").applyInPandasWithState(
-        _emitter(length_seconds), PARTIAL_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-
-
-def finish_partials(partials: DataFrame, length_seconds: int = 300) -> DataFrame:
-    """(window_start, window_end, tag, n): partial runs of one micro-batch expanded
-    to window starts inside the JVM and summed per window."""
-    starts = partials.select(
-        F.explode(F.sequence("first_start_s", "last_start_s")).alias("window_start_s"), "tag", "n"
-    )
-    summed = starts.groupBy("window_start_s", "tag").agg(F.sum("n").cast("bigint").alias("n"))
-    return summed.select(
-        F.timestamp_seconds("window_start_s").alias("window_start"),
-        F.timestamp_seconds(F.col("window_start_s") + length_seconds).alias("window_end"),
-        "tag",
-        "n",
-    )
-
-
-def rank_partials(partials: DataFrame, k: int = 10, length_seconds: int = 300) -> DataFrame:
-    """(window_end, tag, n, rank) of one micro-batch: partial runs expanded,
-    summed per window and tag, and the ``k`` commonest tags of each window
-    ranked (ties by tag).
-
-    Partitioning once by window start serves both the sum and the ranking, so
-    the expanded rows cross the network once.
+    steps = F.array(F.struct((F.col("second") - (length - 1)).alias("first"), F.col("n").alias("step")),
+                    F.struct((F.col("second") + 1).alias("first"), (-F.col("n")).alias("step")))
+    changes = seconds.select("tag", F.inline(steps)).groupBy("tag", "first").agg(F.sum("step").alias("step"))
+    in_order = Window.partitionBy("tag").orderBy("first")
+    runs = changes.select(
+        "tag", F.greatest("first", after + 1).alias("first"), F.least(F.lead("first").over(in_order) - 1, until).alias("last"),
+        F.sum("step").over(in_order).alias("n"))
+    return runs.where("n > 0 and first <= last")
+
+
+def single_windows(runs: DataFrame) -> DataFrame:
+    """(stretch, start, tag, n): one row for each window of the runs, with all windows of a stretch in one partition.
+
+    The number of partitions is set, since adaptive execution would choose it by the size of the runs, not of the windows.
     """
-    starts = partials.select(
-        F.explode(F.sequence("first_start_s", "last_start_s")).alias("window_start_s"), "tag", "n"
-    ).repartition("window_start_s")
-    summed = starts.groupBy("window_start_s", "tag").agg(F.sum("n").cast("bigint").alias("n"))
-    order = Window.partitionBy("window_start_s").orderBy(F.desc("n"), F.asc("tag"))
-    ranked = summed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select(
-        F.timestamp_seconds(F.col("window_start_s") + length_seconds).alias("window_end"),
-        "tag",
-        "n",
-        F.col("rank").cast("int"),
-    )
+    parts = max(2 * runs.sparkSession.sparkContext.defaultParallelism, int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    stretches = F.explode(F.sequence(F.floor(F.col("first") / STRETCH), F.floor(F.col("last") / STRETCH)))
+    dealt = runs.withColumn("stretch", stretches).repartition(parts, "stretch")
+    starts = F.sequence(F.greatest("first", F.col("stretch") * STRETCH), F.least("last", (F.col("stretch") + 1) * STRETCH - 1))
+    return dealt.select("stretch", F.explode(starts).alias("start"), "tag", "n")
+
+
+def window_counts(runs: DataFrame, length: int) -> DataFrame:
+    """(window_start, window_end, tag, n) for each window of the runs."""
+    return single_windows(runs).select(
+        F.timestamp_seconds("start").alias("window_start"), F.timestamp_seconds(F.col("start") + length).alias("window_end"),
+        "tag", "n")
+
+
+def window_ranks(runs: DataFrame, length: int, k: int) -> DataFrame:
+    """(window_end, tag, n, rank): the ``k`` commonest tags of each window, ties by tag."""
+    order = Window.partitionBy("stretch", "start").orderBy(F.desc("n"), "tag")
+    ranked = single_windows(runs).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select(F.timestamp_seconds(F.col("start") + length).alias("window_end"), "tag", "n", "rank")

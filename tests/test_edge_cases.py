@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import fixed_text, parse_decimal_comma, to_fahrenheit
@@ -339,27 +340,36 @@ def test_hub_parts_keep_search_exact(spark):
     assert tuple(separation(edges, 1, 102, part_edges=5).first()) == (2, 1)
 
 
-def test_pane_runs_match_direct_windows():
-    import numpy as np
+# Made-up final seconds: (second, tag, n).
+SECONDS = [(100, "#a", 2), (101, "#a", 1), (400, "#a", 1), (100, "#b", 5), (90, "#c", 3), (899, "#c", 3), (-5, "#d", 1), (2000, "#b", 1)]
 
-    from quarry.streaming.panes import closing_runs
 
-    # Cells (tag code, second, count) sorted by code then second.
-    codes = np.array([0, 0, 0, 1, 2], dtype=np.int64)
-    panes = np.array([100, 101, 400, 100, 90], dtype=np.int64)
-    counts = np.array([2, 1, 1, 5, 3], dtype=np.int64)
-    for after, until in [(-(2**62), 150), (-(2**62), 10_000), (0, 395), (120, 120), (150, 150)]:
-        got = {}
-        for c, a, b, n in zip(*closing_runs(codes, panes, counts, 300, after, until)):
-            for s in range(a, b + 1):
-                assert (c, s) not in got
-                got[(c, s)] = n
-        direct = {}
-        for c, p, k in zip(codes, panes, counts):
-            for s in range(p - 299, p + 1):
-                if after < s <= until:
-                    direct[(int(c), s)] = direct.get((int(c), s), 0) + int(k)
-        assert {(int(c), int(s)): int(n) for (c, s), n in got.items()} == direct
+def direct_windows(after, until):
+    counts = {}
+    for second, tag, n in SECONDS:
+        for start in range(max(second - 299, after + 1), min(second, until) + 1):
+            counts[start, tag] = counts.get((start, tag), 0) + n
+    return counts
+
+
+@pytest.mark.parametrize("after,until", [(-(2**62), 150), (-(2**62), 10_000), (0, 395), (120, 120), (150, 151)])
+def test_window_runs_match_direct_windows(spark, after, until):
+    from quarry.streaming.panes import SECOND_SCHEMA, single_windows, window_runs
+
+    runs = window_runs(spark.createDataFrame(SECONDS, SECOND_SCHEMA), 300, F.lit(after), F.lit(until))
+    windows = single_windows(runs).collect()
+    got = {(r.start, r.tag): r.n for r in windows}
+    assert len(got) == len(windows) and got == direct_windows(after, until)
+
+
+@pytest.mark.parametrize("k", [1, 2, 10])
+def test_window_ranks_equal_ranked_counts(spark, k):
+    from quarry.streaming.messages import rank_windows
+    from quarry.streaming.panes import SECOND_SCHEMA, window_counts, window_ranks, window_runs
+
+    runs = window_runs(spark.createDataFrame(SECONDS, SECOND_SCHEMA), 300, F.lit(-1000), F.lit(3000))
+    want = sorted(tuple(r) for r in rank_windows(window_counts(runs, 300), k).collect())
+    assert want and sorted(tuple(r) for r in window_ranks(runs, 300, k).collect()) == want
 
 
 def test_union_and_seeded_split(spark):
@@ -375,18 +385,6 @@ def test_union_and_seeded_split(spark):
     assert set(sizes) == {0, 1} and sum(sizes.values()) == 2000 and 800 < sizes[0] < 1200
 
 
-def test_ranked_partials_equal_summed_then_ranked(spark):
-    from quarry.streaming.messages import rank_windows
-    from quarry.streaming.panes import finish_partials, rank_partials
-
-    rows = [(0, 5, "#a", 1), (3, 8, "#a", 2), (0, 9, "#b", 2), (4, 4, "#c", 3), (6, 6, "#c", 1)]
-    partials = spark.createDataFrame(rows, "first_start_s bigint, last_start_s bigint, tag string, n bigint")
-    for k in (1, 2, 10):
-        want = sorted(tuple(r) for r in rank_windows(finish_partials(partials, 300), k).collect())
-        got = sorted(tuple(r) for r in rank_partials(partials, k, 300).collect())
-        assert got == want
-
-
 def test_pairs_of_one_join_key_are_bounded(spark):
     # One user holds most rows; no join key may hold more than two blocks of them.
     rows = [(1, i, 1.0 + i % 5) for i in range(300)] + [(u, u, 3.0) for u in range(2, 50)]

@@ -40,7 +40,7 @@ def test_window_counts_over_several_batches(spark, scratch):
     source = os.path.join(scratch, "landing")
     _messages(spark, source)
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    query = run_window_counts(spark, source, out, ckpt, files_per_trigger=1, buckets=4)
+    query = run_window_counts(spark, source, out, ckpt, files_per_trigger=1)
     assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) == 3
     closed = read_sink(spark, out, COUNT_SCHEMA)
     assert closed.count() > 0
@@ -55,7 +55,7 @@ def test_trending_over_several_batches(spark, scratch):
     source = os.path.join(scratch, "landing")
     _messages(spark, source)
     out, ckpt = os.path.join(scratch, "ranks"), os.path.join(scratch, "ckpt")
-    run_trending(spark, source, out, ckpt, trigger=None, files_per_trigger=1, buckets=4, k=1)
+    run_trending(spark, source, out, ckpt, trigger=None, files_per_trigger=1, k=1)
     got = sorted(tuple(r) for r in finish_trending(spark, source, out, k=1).collect())
     expected = rank_windows(flush_open_windows(message_table(spark, source), None), 1)
     assert got == sorted(tuple(r) for r in expected.collect())
