@@ -26,8 +26,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.filters import look_up
+from quarry.llm.tables import written
 from quarry.llm.texts import groups_of_texts, mixed
-from quarry.session import read_table, work_dir
+from quarry.session import read_table
 
 #: Length of a repeated string in bytes.
 LENGTH = 400
@@ -126,9 +128,7 @@ def phrase_table(texts: DataFrame, length: int) -> DataFrame:
         .withColumn("listed", F.col("rivals") & F.col("some_unique") & F.col("one"))
         .where("repeated or listed").drop("phrase", "n", "rivals", "same", "one", "some_unique")
     )
-    path = work_dir(texts.sparkSession, "phrases")
-    rows.write.option("compression", "zstd").parquet(path)
-    return texts.sparkSession.read.schema(rows.schema).parquet(path)
+    return written(rows, "phrases")
 
 
 def dictionary_repeats(texts: DataFrame, table: DataFrame, length: int) -> DataFrame:
@@ -212,6 +212,44 @@ def joined_parts(parts: list[bytes]) -> bytes:
     return b"".join(out)
 
 
+def repeats_of_words(texts: DataFrame, spans: DataFrame, length: int, min_words: int) -> DataFrame:
+    """(key, first, stop): strings of ``min_words`` words, or of ``length`` bytes from the start of a word, that stand
+    elsewhere as a whole.
+
+    ``spans`` has the shorter strings that repeat. Neighbours among them may
+    repeat in different places, so all longer strings that they make up are
+    counted by their fingerprints.
+    """
+    lists = spans.groupBy("key").agg(F.collect_list("first").alias("first"), F.collect_list("stop").alias("stop"))
+    wanted = look_up(texts, "key", spans.select("key"), "_wanted").where("_wanted").drop("_wanted")
+    rows = wanted.join(lists.hint("shuffle_hash"), "key").select("key", "text", "first", "stop")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, group in groups_of_texts(batches):
+            for key, whole, firsts, stops in zip(batch.column(0).to_pylist(), group, *(batch.column(i).to_pylist() for i in (2, 3))):
+                codes = np.frombuffer(whole, np.uint8)
+                part = np.concatenate([[True], (codes == 32) | ((codes >= 9) & (codes <= 13)), [True]])
+                begins, ends = np.flatnonzero(part[:-1] & ~part[1:]), np.flatnonzero(~part[:-1] & part[1:])
+                found = [np.zeros((2, 0), np.int64)]
+                for a, b in union_of_spans(firsts, stops):
+                    word, stop = np.searchsorted(begins, a), np.searchsorted(ends, b, side="right")
+                    if stop - word >= min_words:
+                        found.append(np.stack([begins[word:stop - min_words + 1], ends[word + min_words - 1:stop]]))
+                    at = begins[word:np.searchsorted(begins, b - length, side="right")]
+                    # Where words are long, so many bytes may hold fewer words.
+                    at = at[np.searchsorted(ends, at + length, side="right") - np.searchsorted(begins, at) < min_words]
+                    found.append(np.stack([at, at + length]))
+                first, stop = np.unique(np.concatenate(found, axis=1), axis=1)
+                if len(first):
+                    prints = Fingerprints(codes).of(first, stop).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(prints), pa.array(np.full(len(first), key)), pa.array(first), pa.array(stop)],
+                                                     names=["print", "key", "first", "stop"])
+
+    strings = written(rows.mapInArrow(run, "print bigint, key bigint, first bigint, stop bigint"), "longer-strings")
+    several = strings.groupBy("print").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("print")
+    return strings.join(several, "print").select("key", "first", "stop")
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text",
                    min_words: int | None = None, part_words: bool = False) -> DataFrame:
     """``docs`` with the columns ``_kept`` (binary) and ``_spans`` (array of first and stop byte) at the end.
@@ -221,9 +259,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     strings never cross texts. ``_kept`` holds the remaining UTF-8 bytes. Null
     texts count as empty. A row that is repeated as a whole is a copy of itself.
 
-    With ``min_words``, repeated strings of so many words go too, however short
-    the words are. Parts of words at either end count as words. With
-    ``part_words`` a space takes the place of a string between two words.
+    With ``min_words``, strings of so many whole words go, however short the
+    words are, and strings of ``length`` bytes only from the start of a word. With ``part_words`` a space takes the place of a string
+    between two words.
     """
     # So many words have at least one byte each and one between them.
     shortest = length if min_words is None else min(length, 2 * min_words - 1)
@@ -232,18 +270,18 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
                         F.xxhash64(F.col(id_col).cast("string"), text).alias("key"))
     table = phrase_table(keyed, shortest)
     spans = table.where("repeated").select("key", "first", "last").unionByName(
-        dictionary_repeats(keyed.select("key", "text"), table, shortest))
-    spans = spans.groupBy("key").agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
-    joined = keyed.join(spans.hint("shuffle_hash"), "key", "left").select("row", "text", "first", "last")
+        dictionary_repeats(keyed.select("key", "text"), table, shortest)).select(
+        "key", "first", (F.col("last") + shortest).alias("stop"))
+    if min_words is not None:
+        spans = repeats_of_words(keyed.select("key", "text"), written(spans, "short-strings"), length, min_words)
+    spans = spans.groupBy("key").agg(F.collect_list("first").alias("first"), F.collect_list("stop").alias("stop"))
+    joined = keyed.join(spans.hint("shuffle_hash"), "key", "left").select("row", "text", "first", "stop")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, group in groups_of_texts(batches):
             kept, found = [], []
-            for whole, first, last in zip(group, batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                # Neighbouring windows make up one repeated string; strings that only touch are measured one by one.
-                strings = [(a, b + shortest - 1) for a, b in union_of_spans(first or [], [x + 1 for x in last or []])]
-                strings = [(a, b) for a, b in strings if b - a >= length or len(whole[a:b].split()) >= min_words]
-                found.append(union_of_spans([a for a, _ in strings], [b for _, b in strings]))
+            for whole, first, stop in zip(group, batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+                found.append(union_of_spans(first or [], stop or []))
                 edges = [0, *(x for span in found[-1] for x in span), len(whole)]
                 rest = [whole[a:b] for a, b in zip(edges[::2], edges[1::2])]
                 kept.append(joined_parts(rest) if part_words else b"".join(rest))

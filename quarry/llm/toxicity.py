@@ -20,11 +20,11 @@ from quarry.llm.texts import ids_and_texts, map_texts
 from quarry.session import read_table
 
 #: Lengths of the n-grams in bytes, and the size of the table they are hashed to.
-LENGTHS = (4, 6)
+LENGTHS = (6, 8)
 TABLE_BITS = 20
 #: So many features keep a weight; each must stand in MIN_TEXTS texts of the sample.
 FEATURES = 20_000
-MIN_TEXTS = 10
+MIN_TEXTS = 4
 #: ASCII letters in lower case; other ASCII characters but digits as spaces.
 PLAIN = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
@@ -48,7 +48,7 @@ def ngrams(texts: Sequence[bytes], wanted: np.ndarray | None = None) -> tuple[np
     return keys >> TABLE_BITS, keys & ((1 << TABLE_BITS) - 1)
 
 
-def fit(texts: Sequence[bytes], labels: np.ndarray, rounds: int = 150, penalty: float = 1e-3) -> np.ndarray:
+def fit(texts: Sequence[bytes], labels: np.ndarray, rounds: int = 150, penalty: float = 1e-4) -> np.ndarray:
     """The weight of each n-gram in the table, and the constant at the end."""
     size = 1 << TABLE_BITS
     parts, (toxic, held) = [], np.zeros((2, size))

@@ -37,6 +37,17 @@ def test_cut_passages_leave_words_apart(spark):
     assert joined_parts([b"", b"a", b"b ", b"c", b"", b"\nd"]) == b"a b c\nd"
 
 
+def test_a_passage_goes_only_if_one_other_place_has_all_of_it(spark):
+    draw = random.Random(3)
+    first, second, long = prose(draw, 45), prose(draw, 45), prose(draw, 51)
+    texts = [f"{first} {second}", f"{prose(draw, 20)} {first} {prose(draw, 20)}", f"{second} {prose(draw, 20)}",
+             f"{prose(draw, 9)} {long} {prose(draw, 9)}", f"{long} {prose(draw, 9)}"]
+    got = {r.doc_id: r.text for r in cut_repeats(
+        spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], SCHEMA), min_words=51).collect()}
+    assert [got[i] == t for i, t in enumerate(texts)] == [True, True, True, False, False]
+    assert [len(got[i].split()) for i in (3, 4)] == [18, 9]
+
+
 def test_very_long_white_space_is_encoded():
     vocabulary = read_vocabulary()
     tokenizer = Tokenizer.from_str(vocabulary)
