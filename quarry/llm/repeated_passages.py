@@ -246,7 +246,8 @@ def repeats_of_words(texts: DataFrame, spans: DataFrame, length: int, min_words:
                                                      names=["print", "key", "first", "stop"])
 
     strings = written(rows.mapInArrow(run, "print bigint, key bigint, first bigint, stop bigint"), "longer-strings")
-    several = strings.groupBy("print").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("print")
+    # Written first: both sides of the join are then read anew, and Spark can split the rows of a very common string.
+    several = written(strings.groupBy("print").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("print"), "common-strings")
     return strings.join(several, "print").select("key", "first", "stop")
 
 
