@@ -6,7 +6,7 @@ import pytest
 
 from quarry.plans import (
     books, chapters, current_ratings, customers, expenses, hashtags, hero_groups, heroes, models, people, purchases, ratings,
-    requests, similarity, streams, titles, travel_peaks, weather, weblog,
+    requests, similarity, streams, titles, travel_peaks, trips, weather, weblog,
 )
 from tests.compare import assert_same_bag, duck_over, duck_rows, spark_rows
 from tests.conftest import data_dir
@@ -82,6 +82,9 @@ CASES = [
     (requests.access_log_parsed, requests.ACCESS_LOG_PARSED_SQL),
     (requests.client_sessions, requests.CLIENT_SESSIONS_SQL),
     (titles.genre_list_edits, titles.GENRE_LIST_EDITS_SQL),
+    (trips.unusual_fares, trips.UNUSUAL_FARES_SQL),
+    (trips.overlapping_trips, trips.OVERLAPPING_TRIPS_SQL),
+    (weather.complete_temperatures, weather.COMPLETE_TEMPERATURES_SQL),
     (chapters.chapter_keywords, chapters.CHAPTER_KEYWORDS_SQL),
     (customers.customer_retention, customers.CUSTOMER_RETENTION_SQL),
     (current_ratings.current_ratings, current_ratings.CURRENT_RATINGS_SQL),
