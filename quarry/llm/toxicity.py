@@ -25,6 +25,8 @@ TABLE_BITS = 20
 #: So many features keep a weight; each must stand in MIN_TEXTS texts of the sample.
 FEATURES = 20_000
 MIN_TEXTS = 4
+#: The sample is read in parts of so many bytes; n-grams take some hundred times that in memory.
+PART_BYTES = 1_000_000
 #: ASCII letters in lower case; other ASCII characters but digits as spaces.
 PLAIN = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
@@ -48,23 +50,41 @@ def ngrams(texts: Sequence[bytes], wanted: np.ndarray | None = None) -> tuple[np
     return keys >> TABLE_BITS, keys & ((1 << TABLE_BITS) - 1)
 
 
+def in_parts(texts: Sequence[bytes]) -> list[range]:
+    """The texts' numbers in runs of at most PART_BYTES bytes, or of one text."""
+    parts, size = [range(0)], 0
+    for i, text in enumerate(texts):
+        size += len(text)
+        if size > PART_BYTES and len(parts[-1]):
+            parts.append(range(i, i))
+            size = len(text)
+        parts[-1] = range(parts[-1].start, i + 1)
+    return parts
+
+
 def fit(texts: Sequence[bytes], labels: np.ndarray, rounds: int = 150, penalty: float = 1e-4) -> np.ndarray:
-    """The weight of each n-gram in the table, and the constant at the end."""
-    size = 1 << TABLE_BITS
-    parts, (toxic, held) = [], np.zeros((2, size))
-    for i in range(0, len(texts), 500):
-        row, slot = ngrams(texts[i:i + 500])
-        toxic += np.bincount(slot, labels[row + i], size)
+    """The weight of each n-gram in the table, and the constant at the end.
+
+    The texts are read twice: to count all n-grams, and to list the chosen ones. Only these are held in memory.
+    """
+    size, parts = 1 << TABLE_BITS, in_parts(texts)
+    toxic, held = np.zeros((2, size))
+    for part in parts:
+        row, slot = ngrams(texts[part.start:part.stop])
+        toxic += np.bincount(slot, labels[row + part.start], size)
         held += np.bincount(slot, minlength=size)
-        parts.append((i, row.astype(np.uint16), slot.astype(np.uint32)))
     ratio = np.log((toxic + 1) / (labels.sum() + 2)) - np.log((held - toxic + 1) / ((1 - labels).sum() + 2))
     expected = held * labels.mean()
     surprise = np.where(held >= MIN_TEXTS, (toxic - expected)**2 / np.maximum(expected * (1 - labels.mean()), 1e-9), 0)
     chosen = np.sort(np.argsort(-surprise, kind="stable")[:FEATURES])
-    number = np.full(size, -1)
+    number = np.full(size, -1, np.int32)
     number[chosen] = np.arange(len(chosen))
-    parts = [(row[number[slot] >= 0].astype(np.int64) + i, number[slot[number[slot] >= 0]]) for i, row, slot in parts]
-    (rows, columns), ratio = map(np.concatenate, zip(*parts)), ratio[chosen]
+    rows, columns = [], []
+    for part in parts:
+        row, slot = ngrams(texts[part.start:part.stop], number >= 0)
+        rows.append((row + part.start).astype(np.int32))
+        columns.append(number[slot])
+    rows, columns, ratio = np.concatenate(rows), np.concatenate(columns), ratio[chosen]
     weights, mean, spread = np.zeros((3, len(chosen) + 1))
     weights[-1] = np.log((labels.sum() + 1) / ((1 - labels).sum() + 1))
     for step in range(1, rounds + 1):  # Adam over the whole sample
