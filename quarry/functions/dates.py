@@ -11,3 +11,8 @@ def day_month_year(text: Column) -> Column:
     iso = F.regexp_replace(text, r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z", "$3-$2-$1")
     # Text of another form stays as it was; that of an ISO date must not pass.
     return F.when(text.contains("/"), iso.try_cast("date"))
+
+
+def utc_date(moment: Column) -> Column:
+    """The calendar day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86400).cast("int"))
