@@ -130,17 +130,21 @@ class ChunkEncoder:
         return np.concatenate([*ids, self.bpe.encode("".join(join))])
 
 
-def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, ids): the token ids of each whole text as little-endian unsigned 32-bit integers.
+def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text",
+                 id_bytes: int = 4) -> DataFrame:
+    """(doc_id, ids): the token ids of each whole text as little-endian unsigned integers of ``id_bytes`` bytes.
 
-    ``vocabulary`` is the JSON text of a byte-level vocabulary. Null and empty
-    texts give no ids; repeated rows and ids stay. Other columns are not read.
+    ``vocabulary`` is the JSON text of a byte-level vocabulary; two bytes hold the
+    ids of one with up to 65,536 tokens. Null and empty texts give no ids;
+    repeated rows and ids stay. Other columns are not read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # a few MB, whatever the corpus
 
     def compute():
         encoder = ChunkEncoder(ByteBpe(shared.value))
-        return lambda texts: [pa.array([encoder.encode(t).tobytes() for t in texts], pa.binary())]
+        if max(encoder.bpe.bytes_of) >= 256**id_bytes:
+            raise ValueError(f"the vocabulary has ids of more than {id_bytes} bytes")
+        return lambda texts: [pa.array([encoder.encode(t).astype(f"<u{id_bytes}").tobytes() for t in texts], pa.binary())]
 
     return map_texts(ids_and_texts(docs, id_col, text_col), compute, "ids binary")
 

@@ -7,6 +7,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -24,7 +25,7 @@ def groups_of_texts(batches: Iterator[pa.RecordBatch], text: int = 1) -> Iterato
     """Slices of the batches with the UTF-8 bytes of their texts, at most GROUP_BYTES or one text each."""
     for batch in batches:
         texts = batch.column(text).cast(pa.binary())
-        ends = np.cumsum([len(t) for t in texts.to_pylist()], dtype=np.int64)
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
         start = 0
         while start < len(ends):
             before = ends[start - 1] if start else 0
