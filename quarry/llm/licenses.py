@@ -41,26 +41,38 @@ PHRASES = (
     Template("apache-2", "apache license version 2"),
     Template("cc-by-nc", "cc by nc"),
 )
-#: Sentences by which works are commonly put under a licence.
+#: Sentences by which works are commonly put under a licence. Versions stand in the key phrase where the label has one.
 NOTICES = (
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
                     "associated documentation files", "permission is hereby granted free of charge"),
+    Template("mit", "mit license copyright"),
+    Template("mit", "the mit license mit copyright"),
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is "
+                    "hereby granted", "permission to use copy modify and or distribute this software for any purpose"),
     Template("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in "
                          "compliance with the license", "apache license version 2"),
-    Template("gpl-3", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
-    Template("gpl-2", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
+    *(Template(label, f"licensed under the {name} version {label[-1]}", f"{name} version {label[-1]}") for label, name in (
+        ("gpl-2", "gnu general public license"), ("gpl-3", "gnu general public license"),
+        ("agpl-3", "gnu affero general public license"))),
     # The usual header of source files names the version after the publisher.
-    *(Template(f"gpl-{version}", f"under the terms of the {header} {version} of the license", f"{header} {version}")
-      for version in (2, 3) for header in (
-          "gnu general public license as published by the free software foundation either version",
-          "gnu general public license as published by the free software foundation version")),
+    *(Template(label, f"under the terms of the {header} {label[-1]} of the license", f"{header} {label[-1]}")
+      for label, name in (("gpl-2", "gnu general public license"), ("gpl-3", "gnu general public license"),
+                          ("agpl-3", "gnu affero general public license"))
+      for header in (f"{name} as published by the free software foundation either version",
+                     f"{name} as published by the free software foundation version")),
     Template("lgpl", "licensed under the gnu lesser general public license", "gnu lesser general public license"),
-    Template("agpl-3", "licensed under the gnu affero general public license", "gnu affero general public license"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
              "redistribution and use in source and binary forms"),
-    Template("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
+    *(Template(label, f"subject to the terms of the {key}", key) for label, key in (
+        ("mpl-2", "mozilla public license v 2 0"), ("mpl-2", "mozilla public license version 2 0"),
+        ("mpl-1.1", "mozilla public license version 1 1"))),
     Template("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
     Template("cc0", "released under the cc0 1 0 universal public domain dedication", "cc0 1 0 universal"),
+    # Identifiers of the SPDX list, as source files give them in a line of their own.
+    *(Template(label, f"spdx license identifier {identifier}") for label, identifier in (
+        ("mit", "mit"), ("isc", "isc"), ("apache-2", "apache 2 0"), ("gpl-2", "gpl 2 0"), ("gpl-3", "gpl 3 0"),
+        ("agpl-3", "agpl 3 0"), ("lgpl", "lgpl"), ("bsd", "bsd"), ("mpl-2", "mpl 2 0"), ("mpl-1.1", "mpl 1 1"),
+        ("cc-by-sa", "cc by sa"), ("cc0", "cc0 1 0"))),
 )
 #: A template is looked up by so many of its rarest words.
 RARE_WORDS = 2

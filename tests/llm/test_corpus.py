@@ -245,6 +245,26 @@ def test_headers_of_source_files_name_their_licence(spark):
     assert all(r.score == 1 and r.base_labels == "" for r in found.values())
 
 
+def test_notices_are_told_apart_by_version(spark):
+    expected = {
+        "The contents of this file are subject to the Mozilla Public License Version 1.1": "mpl-1.1",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2",
+        "Licensed under the GNU Affero General Public License, version 1": "",
+        "GNU AFFERO GENERAL PUBLIC LICENSE\n  Version 3, 19 November 2007": "agpl-3",
+        "GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991": "gpl-2",
+        "The MIT License (MIT)\n\nCopyright (c) 2020": "mit",
+        "MIT License\n\nCopyright (c) 2020": "mit",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee": "isc",
+        "// SPDX-License-Identifier: GPL-2.0-or-later": "gpl-2",
+        "# SPDX-License-Identifier: Apache-2.0": "apache-2",
+        "/* SPDX-License-Identifier: BSD-3-Clause */": "bsd",
+        "They gave him a license and an identifier.": "",
+    }
+    texts = dict(enumerate(expected))
+    found = by_id(licenses.scan_licenses(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")))
+    assert {texts[i]: row.labels for i, row in found.items()} == expected
+
+
 @pytest.mark.parametrize("module, label", [(toxicity, "toxic"), (quality_classifier, "quality")])
 def test_classifiers_on_held_out_texts(spark, module, label):
     draw = random.Random(1)
