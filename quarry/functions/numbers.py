@@ -45,5 +45,4 @@ def fixed_text(col: Column, decimals: int = 2, suffix: str = "") -> Column:
 
 def last_number_after_space(line: Column) -> Column:
     """The last run of digits that directly follows a space, as bigint (null if none)."""
-    digits = F.regexp_extract(line, r"(?s)\A.* ([0-9]+)", 1)
-    return F.when(digits != "", digits.try_cast("bigint"))
+    return F.regexp_extract(line, r"(?s)\A.* ([0-9]+)", 1).try_cast("bigint")

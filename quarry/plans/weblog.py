@@ -22,14 +22,13 @@ def client_requests(log: DataFrame) -> DataFrame:
 def client_bytes(log: DataFrame) -> DataFrame:
     """(client, total_bytes, n_lines): sum of the last number after a space per client.
 
-    Lines without such a number are skipped.
+    Lines without such a number are skipped. Clients without any go after the
+    sum: a filter on the lines would search each of them twice.
     """
-    parsed = log.select(
-        first_token(F.col("line")).alias("client"), last_number_after_space(F.col("line")).alias("bytes")
-    ).where(F.col("bytes").isNotNull())
+    parsed = log.select(first_token(F.col("line")).alias("client"), last_number_after_space(F.col("line")).alias("bytes"))
     return parsed.groupBy("client").agg(
-        F.sum("bytes").cast("bigint").alias("total_bytes"), F.count(F.lit(1)).alias("n_lines")
-    )
+        F.sum("bytes").cast("bigint").alias("total_bytes"), F.count("bytes").alias("n_lines")
+    ).where("n_lines > 0")
 
 
 def requests_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
