@@ -143,10 +143,17 @@ def _dealt(rows: DataFrame, n: int, size: int, name: str) -> DataFrame:
 
 
 def _units(anchors: DataFrame, n_anchors: int, vectors: DataFrame, n_blocks: int):
-    """One group for each pair of an anchor block and a vector block."""
+    """One group for each pair of an anchor block and a vector block.
+
+    Each side is repeated for the blocks of the other, and both are shuffled by
+    the pair. Spark sizes a join by the rows before they are repeated, so without
+    the hint it would send all repeated rows through the driver as a broadcast.
+    """
     packed = _dealt(anchors, n_anchors, ANCHOR_BLOCK, "anchor_block").groupBy("anchor_block").applyInArrow(_pack_anchors, _ANCHORS)
-    spread = packed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    return spread.join(vectors, "block").repartition("block", "anchor_block").groupBy("block", "anchor_block")
+    last_anchors = max(1, -(-n_anchors // ANCHOR_BLOCK)) - 1
+    left = packed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    right = vectors.withColumn("anchor_block", F.explode(F.sequence(F.lit(0), F.lit(last_anchors))))
+    return left.join(right.hint("merge"), ["block", "anchor_block"]).groupBy("block", "anchor_block")
 
 
 def _best(found: DataFrame, keys: list[str], k: int) -> DataFrame:

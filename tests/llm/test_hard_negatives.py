@@ -69,3 +69,14 @@ def test_scores_are_inner_products(size):
 def test_scores_beyond_64_bits_are_refused():
     with pytest.raises(ValueError, match="64 bits"):
         subset_sums(np.full((1, 8), 2**40), 40)
+
+
+def test_repeated_blocks_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "VECTOR_BLOCK", 16)
+    monkeypatch.setattr(hard_negatives, "ANCHOR_BLOCK", 8)
+    vectors = spark.createDataFrame([(*r, "", "", "") for r in made_up_rows()], SCHEMA)
+    found = mine_hard_negatives(vectors, F.col("vec_id") % 10 == 0)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "SortMergeJoin [block" in plan
+    assert "BroadcastHashJoin [block" not in plan
