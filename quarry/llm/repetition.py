@@ -21,9 +21,10 @@ from quarry.session import read_table
 
 #: A repeated substring counts from this many words on.
 MIN_WORDS = 8
-#: Largest part of the words that all repeated substrings, or the longest alone, may cover.
-MAX_COVERED = 0.5
-MAX_LONGEST = 0.4
+#: Largest part of the words that all repeated substrings may cover: the usual limit for repeated 8-grams.
+MAX_COVERED = 0.12
+#: Largest part for the longest alone. It stands twice at least, so a limit above half of MAX_COVERED would hardly matter.
+MAX_LONGEST = 0.05
 
 
 def repeated(keys: np.ndarray) -> np.ndarray:
@@ -146,7 +147,7 @@ def document_repetition(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The base rule wants 50 words or more, and no more than half of them in
     repeated 3-word windows. Kept documents also stay within MAX_COVERED and
-    MAX_LONGEST.
+    MAX_LONGEST, which are far stricter, since long repeats are copied text.
     """
     found = repetition_statistics(read_table(spark, data_dir, "documents"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
