Packing: join token positions without shuffling the tokens

Symptom: op2_packing wrote and read 1.67 bytes of shuffle for each byte of its input.
Evidence: The token ids of all documents (851 MB for 0.51 GB of documents) were shuffled to join a table with one row for each part and source, 640 rows here. Spark learned its size only after it had dealt out both sides.
Fix: That small table is written first, so Spark knows its size when it plans the join. Within Spark's broadcast limit it is sent to the tokens; above it, as with very many sources, both sides are shuffled as before.
Effect: at 0.6 GB of input CPU 411 -> 378 s, shuffle 1.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 2825 -> 2618 s, shuffle 10.06 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.78 -> 10.78 GB, longest task 60 -> 55 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 227 -> 231 s, shuffle 0.29 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.bpe import ByteBpe, read_vocabulary
+from quarry.llm.tables import written
 from quarry.llm.texts import groups_of_texts
 from quarry.session import read_table, work_dir
 
@@ -140,12 +141,14 @@ def pack(docs: DataFrame, vocabulary: str, targets: Mapping[str, float] | None =
     spark = docs.sparkSession
     queues = spark.createDataFrame([(s, i) for i, s in enumerate(names)], "source string, queue int")
     earlier = Window.partitionBy("queue").orderBy("part", "source").rowsBetween(Window.unboundedPreceding, -1)
-    # One row for each part and source; the queue table has one for each queue.
-    bases = (
+    # One row for each part and source; the queue table has one for each queue. Once it is written, Spark knows its
+    # size before it plans the join: a table within its broadcast limit goes to the tokens, and they aren't shuffled.
+    bases = written(
         sums.join(F.broadcast(queues), "source", "left")
         .withColumn("queue", F.coalesce("queue", F.lit(len(names))))
         .withColumn("base", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-        .drop("n")
+        .drop("n"),
+        "places",
     )
     rows = tokens.join(bases, ["part", "source"]).select(
         "doc_id", "ids", "source", "queue", (F.col("base") + F.col("before")).alias("first"))

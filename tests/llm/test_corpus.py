@@ -177,6 +177,22 @@ def test_encoding_and_packing(docs, texts, vocabulary):
             assert np.frombuffer(b"".join(p.ids for p in own), "<u4").tolist() == [*ids, 0]
 
 
+def test_packing_shuffles_no_tokens_unless_the_places_are_many(spark, docs, vocabulary):
+    limit, found = "spark.sql.autoBroadcastJoinThreshold", {}
+    before = spark.conf.get(limit)
+    repeated = docs.union(docs).repartition(3)
+    try:
+        for most in ("10m", "-1"):
+            spark.conf.set(limit, most)
+            pieces = packing.pack(repeated, vocabulary, sequence_tokens=64, window_sequences=4, max_queues=2)
+            plan = pieces._jdf.queryExecution().executedPlan().toString()
+            assert ("Exchange hashpartitioning(" in plan) == (most == "-1")
+            found[most] = sorted(pieces.collect(), key=lambda p: (p.sequence_id, p.offset))
+    finally:
+        spark.conf.set(limit, before)
+    assert found["10m"] == found["-1"]
+
+
 def test_small_sources_keep_their_targets(spark, vocabulary):
     sources = ["large"] * 60 + ["middle"] * 40 + ["small"] * 20
     rows = [(i, "one two three four", source) for i, source in enumerate(sources)]
