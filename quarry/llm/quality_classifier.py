Quality classifier: hash each distinct word of a group of texts once

Symptom: op10_quality_classifier took 323 CPU seconds per GB of documents, nine tenths of it in Python.
Evidence: A profile of the scoring showed most of the time in two Python dictionary lookups for every word of every text, and in a regular expression for each new word to find its shape.
Fix: Arrow splits the texts and numbers their distinct words, so only those are looked up, and the shapes of all of them are made in one step. Features, weights and scores stay the same.
Effect: at 0.6 GB of input CPU 325 -> 213 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 1952 -> 1378 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 40 -> 31 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 141 -> 154 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -9,10 +9,11 @@ exactly zero. The score is the sparse dot product of features and weights.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,20 +25,32 @@ TABLE_BITS = 20
 #: Letters, capitals and digits of ASCII and all other scripts as one character each; symbols as they are.
 SHAPES = bytes(ord("a") if b >= 128 or chr(b).islower() else ord("A") if chr(b).isupper()
                else ord("0") if chr(b).isdigit() else b for b in range(256))
-RUN = re.compile(rb"(.)\1+", re.DOTALL)
 
 
-class ShapeHashes(WordHashes):
-    """The hash of each word's shape: its characters by kind, runs of a kind as one."""
+def distinct_words(texts: Sequence[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The distinct words of all texts; for each word of each text, its text's number and its place among them."""
+    lists = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).view(pa.large_string()))
+    text, words = pc.list_parent_indices(lists), lists.flatten()
+    found = pc.not_equal(pc.binary_length(words), 0)  # white space at the ends of a text leaves an empty word there
+    coded = words.filter(found).dictionary_encode()
+    distinct = coded.dictionary.view(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+    return distinct, text.filter(found).to_numpy(), coded.indices.to_numpy()
+
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = hash_of_shape[RUN.sub(rb"\1", word.translate(SHAPES))]
-        return value
+def shapes_of(words: Sequence[bytes]) -> list[bytes]:
+    """Each word with its characters by kind, and runs of a kind as one; no word may hold a line break."""
+    if not words:
+        return []
+    kinds = np.frombuffer(b"\n".join(words).translate(SHAPES), np.uint8)
+    first_of_run = np.append(True, kinds[1:] != kinds[:-1])
+    return kinds[first_of_run].tobytes().split(b"\n")
 
 
-hash_of_shape = WordHashes()
+class ShapeHashes(WordHashes):
+    """The hash of each word's shape."""
+
+    def of(self, texts: Sequence[Sequence[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+        return super().of([shapes_of(words) for words in texts])
 
 
 class Features:
@@ -48,10 +61,8 @@ class Features:
 
     def of(self, texts: Sequence[bytes], wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(text number, slot in the table, value) of each n-gram, of those that ``wanted`` marks."""
-        split = [t.split() for t in texts]
-        words, starts = self.words.of(split)
-        shapes, _ = self.shapes.of(split)
-        text = np.repeat(np.arange(len(texts)), np.diff(starts))
+        distinct, text, place = distinct_words(texts)
+        words, shapes = self.words.of([distinct])[0][place], self.shapes.of([distinct])[0][place]
         pair = np.flatnonzero(text[1:] == text[:-1])
         again = pair[words[pair] == words[pair + 1]]
         grams = [(text, words + np.uint64(1)), (text, shapes + np.uint64(2)), (text[again], np.full(len(again), 3, np.uint64))]
@@ -65,7 +76,7 @@ class Features:
             keys.append((number << TABLE_BITS) | slots)
         keys, counts = np.unique(np.concatenate(keys), return_counts=True)
         number = keys >> TABLE_BITS
-        return number, keys & ((1 << TABLE_BITS) - 1), np.sqrt(counts / np.diff(starts)[number])
+        return number, keys & ((1 << TABLE_BITS) - 1), np.sqrt(counts / np.bincount(text)[number])
 
 
 def fit(texts: Sequence[bytes], labels: np.ndarray, passes: int = 4, rate: float = 0.3, smoothing: float = 1.0,
